@@ -70,6 +70,11 @@ def outside(c: str | Column, lo: int, hi: int) -> Column:
     return ~col(c).between(lo, hi)
 
 
+def not_in_range_or_null(c: str | Column, lo: int = TINYINT_MIN, hi: int = TINYINT_MAX) -> Column:
+    """True when the value is NULL or outside [lo, hi]: a NOT NULL small-integer column."""
+    return ~is_true(col(c).between(lo, hi))
+
+
 def not_in_domain(c: str | Column, values) -> Column:
     """True when the value is NULL or not one of ``values`` (a NOT NULL column with a domain)."""
     return ~is_true(col(c).isin(*values))
