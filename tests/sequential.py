@@ -162,3 +162,51 @@ def route_inserts(folder):
         else:
             out.append((c["change_id"], c["account_id"], email, None, "rejected", reason))
     return sorted(out)
+
+
+DEVICE_FIELDS = ["chip_id", "device_name", "device_type", "powered_by", "account_id", "description"]
+DEVICE_DEFAULTS = {"device_name": "Device", "powered_by": False, "description": ""}
+
+
+def apply_device_changes(folder):
+    """Apply the device change feed one change at a time; returns (devices, audit lines)."""
+    accounts = {a["account_id"] for a in table(folder, "accounts")}
+    state = {d["device_id"]: {k: d[k] for k in DEVICE_FIELDS} for d in table(folder, "devices")}
+    changes = sorted(once(table(folder, "device_changes"), "change_id"), key=lambda c: (c["change_ts"], c["change_id"]))
+    audit = []
+    for c in changes:
+        op, dev, sc = c["op"], c["device_id"], c["set_columns"] or []
+        if op == "insert":
+            row = {k: (c[k] if k in sc else DEVICE_DEFAULTS.get(k)) for k in DEVICE_FIELDS}
+            chip, name = row["chip_id"], row["device_name"]
+            held = {r["chip_id"] for r in state.values()}
+            bad = (
+                dev in state
+                or chip is None
+                or len(chip) > 16
+                or chip != chip.upper()
+                or chip in held
+                or row["device_type"] not in DEVICE_TYPES
+                or (name is not None and len(name) > 20)
+                or row["account_id"] is None
+                or row["account_id"] not in accounts
+            )
+            if not bad:
+                if name == "Device":
+                    row["device_name"] = f"Device {dev}"
+                state[dev] = row
+        elif op == "update":
+            if any(k in sc for k in ("chip_id", "device_type", "powered_by")) or dev not in state:
+                continue
+            if "account_id" in sc and (c["account_id"] is None or c["account_id"] not in accounts):
+                continue
+            for k in ("device_name", "description", "account_id"):
+                if k in sc:
+                    state[dev][k] = c[k]
+        elif op == "delete":
+            if dev in state:
+                name = state.pop(dev)["device_name"]
+                msg = None if name is None else "Было удалено устройство с именем " + name
+                audit.append((c["change_id"], dev, name, msg))
+    devices = sorted((d, r["chip_id"], r["device_name"], r["device_type"], r["powered_by"], r["account_id"], r["description"]) for d, r in state.items())
+    return devices, sorted(audit)
