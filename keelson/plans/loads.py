@@ -455,3 +455,79 @@ SELECT j.account_id AS old_account_id, acc.n AS new_account_id,
 FROM j LEFT JOIN acc ON acc.account_id = j.account_id
 """
 
+
+
+_DEVICE_LOAD_CTE = """
+WITH b AS (
+  SELECT change_id, device_id,
+    CASE WHEN list_contains(set_columns, 'device_name') THEN device_name ELSE 'Device' END AS device_name,
+    CASE WHEN list_contains(set_columns, 'chip_id') THEN chip_id END AS chip_id,
+    CASE WHEN list_contains(set_columns, 'device_type') THEN device_type END AS device_type,
+    CASE WHEN list_contains(set_columns, 'account_id') THEN account_id END AS account_id
+  FROM (SELECT DISTINCT * FROM device_changes) WHERE op = 'insert'),
+v AS (
+  SELECT change_id, list_sort(list_filter([
+    CASE WHEN device_id IN (SELECT device_id FROM devices) OR COUNT(*) OVER (PARTITION BY device_id) > 1 THEN 'id_taken' END,
+    CASE WHEN chip_id IS NULL THEN 'chip_null' END,
+    CASE WHEN length(chip_id) > 16 THEN 'chip_length' END,
+    CASE WHEN chip_id <> upper(chip_id) THEN 'chip_case' END,
+    CASE WHEN chip_id IN (SELECT chip_id FROM devices WHERE chip_id IS NOT NULL)
+      OR COUNT(chip_id) OVER (PARTITION BY chip_id) > 1 THEN 'chip_taken' END,
+    CASE WHEN device_type IS NULL OR device_type NOT IN (1, 2, 3) THEN 'type_domain' END,
+    CASE WHEN length(device_name) > 20 THEN 'name_length' END,
+    CASE WHEN account_id IS NOT NULL
+      AND account_id NOT IN (SELECT account_id FROM accounts WHERE account_id IS NOT NULL) THEN 'account_missing' END
+  ], lambda x: x IS NOT NULL)) AS violations
+  FROM b)
+"""
+
+CHECKED_DEVICE_LOAD_QUARANTINE_SQL = (
+    _DEVICE_LOAD_CTE
+    + "SELECT change_id, CASE WHEN len(violations) = 0 THEN 'loaded' ELSE 'rejected' END AS status, violations FROM v"
+)
+
+CHECKED_DEVICE_LOAD_STRICT_SQL = (
+    _DEVICE_LOAD_CTE
+    + """
+SELECT COUNT(*) AS batch_rows, COUNT(*) FILTER (WHERE len(violations) > 0) AS bad_rows,
+  CASE WHEN COUNT(*) FILTER (WHERE len(violations) > 0) = 0 THEN COUNT(*) ELSE 0 END AS loaded
+FROM v
+"""
+)
+
+_ACCOUNT_LOAD_CTE = """
+WITH b AS (
+  SELECT change_id, account_id,
+    CASE WHEN list_contains(set_columns, 'email') THEN email END AS email,
+    CASE WHEN list_contains(set_columns, 'devices_limit') THEN devices_limit ELSE 5 END AS devices_limit,
+    CASE WHEN list_contains(set_columns, 'users_count_limit') THEN users_count_limit ELSE 5 END AS users_count_limit
+  FROM (SELECT DISTINCT * FROM account_changes) WHERE op = 'insert'),
+v AS (
+  SELECT change_id, list_sort(list_filter([
+    CASE WHEN account_id IS NULL THEN 'id_null' END,
+    CASE WHEN account_id IN (SELECT account_id FROM accounts)
+      OR COUNT(account_id) OVER (PARTITION BY account_id) > 1 THEN 'id_taken' END,
+    CASE WHEN email IS NULL THEN 'email_null' END,
+    CASE WHEN length(email) > 100 THEN 'email_length' END,
+    CASE WHEN email IN (SELECT email FROM accounts WHERE email IS NOT NULL)
+      OR COUNT(email) OVER (PARTITION BY email) > 1 THEN 'email_taken' END,
+    CASE WHEN devices_limit NOT BETWEEN 0 AND 255 OR users_count_limit NOT BETWEEN 0 AND 255 THEN 'limit_range' END
+  ], lambda x: x IS NOT NULL)) AS violations
+  FROM b)
+"""
+
+CHECKED_ACCOUNT_LOAD_SQL = (
+    _ACCOUNT_LOAD_CTE
+    + "SELECT change_id, CASE WHEN len(violations) = 0 THEN 'loaded' ELSE 'rejected' END AS status, violations FROM v"
+)
+
+REFRESH_ACCOUNT_LIMITS_SQL = (
+    _ACCOUNT_LOAD_CTE
+    + """
+, loaded AS (SELECT b.* FROM b JOIN v ON v.change_id = b.change_id WHERE len(v.violations) = 0),
+t AS (SELECT DISTINCT account_id FROM account_changes WHERE op = 'delete' AND account_id IS NOT NULL),
+s AS (SELECT email, users_count_limit FROM accounts WHERE account_id NOT IN (SELECT account_id FROM t)
+      UNION ALL SELECT email, users_count_limit FROM loaded)
+SELECT email, min(users_count_limit) AS users_count_limit FROM s WHERE email IS NOT NULL GROUP BY email HAVING COUNT(*) = 1
+"""
+)

@@ -21,3 +21,29 @@ CASES = [
 def test_load_job_matches_sql(spark, data_root, which, job, sql):
     folder = f"{data_root}/{which}"
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+MORE = [
+    (loads.checked_device_load_quarantine, loads.CHECKED_DEVICE_LOAD_QUARANTINE_SQL),
+    (loads.checked_device_load_strict, loads.CHECKED_DEVICE_LOAD_STRICT_SQL),
+    (loads.checked_account_load, loads.CHECKED_ACCOUNT_LOAD_SQL),
+    (loads.refresh_account_limits, loads.REFRESH_ACCOUNT_LIMITS_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_checked_load_matches_sql(spark, data_root, which, job, sql):
+    folder = f"{data_root}/{which}"
+    assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_strict_load_refuses_whole_batch(spark, sf01, tmp_path):
+    out = str(tmp_path / "strict")
+    row = loads.checked_device_load_strict(spark, sf01, out).first()
+    devices = spark.read.parquet(f"{out}/next/devices")
+    stored = spark.read.parquet(f"{sf01}/devices.parquet")
+    if row.bad_rows > 0:
+        assert row.loaded == 0 and devices.count() == stored.count()
+    else:
+        assert devices.count() == stored.count() + row.batch_rows
