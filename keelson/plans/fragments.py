@@ -15,7 +15,7 @@ from keelson.operators import constraints as con
 from keelson.operators.fragments import presence, reassemble
 from keelson.operators.keys import first_in_group
 from keelson.plans.common import CHANGE_ORDER, device_inserts, output_store
-from keelson.sources.store import commit_tables
+from keelson.sources.store import commit_tables, materialize
 from keelson.sources.tables import Tables
 
 INFO_COLUMNS = ["device_id", "device_name", "description"]
@@ -47,7 +47,7 @@ FROM device_info i JOIN device_params p ON p.device_id = i.device_id
 def split_device_insert(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Insert whole device rows through the fragmented view, each column group to its fragment."""
     t = Tables(spark, folder)
-    batch = device_inserts(t.device_changes)
+    batch = materialize(device_inserts(t.device_changes))
     ids = t.device_info.select("device_id").unionByName(t.device_params.select("device_id"))
     rows = con.present_flag(batch, "device_id", ids, "device_id", "_id_stored")
     rows = first_in_group(rows, ["device_id"], CHANGE_ORDER, "_first_id")
