@@ -152,22 +152,40 @@ def _chip_held(timeline: DataFrame, inserts: DataFrame) -> DataFrame:
 
 
 def resolve_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
-    """The timeline of every device with the chip-held set at its fixed point."""
+    """The timeline of every device with the chip-held set at its fixed point.
+
+    Only inserts whose chip is also stored or inserted elsewhere ("contested") can be refused
+    for a held chip, and only devices that ever hold a contested chip or receive a contested
+    insert can change from one round to the next.  The loop therefore runs on that small slice
+    of devices; the full timeline is built once, with the final refused set.
+    """
     clean_inserts = changes.where((F.col("op") == "insert") & (F.size("_static") == 0))
     holders = base.select("chip_id").unionByName(clean_inserts.select("chip_id")).where(F.col("chip_id").isNotNull())
     shared = holders.groupBy("chip_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("chip_id")
-    contested = materialize(clean_inserts.join(shared, "chip_id", "left_semi").select("chip_id", "change_ts", "change_id"))
+    contested = materialize(
+        clean_inserts.join(shared, "chip_id", "left_semi").select("chip_id", "change_ts", "change_id", "device_id")
+    )
     spark = changes.sparkSession
     blocked = spark.createDataFrame([], "change_id bigint")
-    while True:
-        timeline = materialize(_timeline(base, changes, blocked))
-        held = materialize(_chip_held(timeline, contested))
-        changed = held.join(blocked, "change_id", "left_anti").limit(1).count() + blocked.join(
-            held, "change_id", "left_anti"
-        ).limit(1).count()
-        blocked = held
-        if changed == 0:
-            return timeline
+    if contested.limit(1).count() > 0:
+        involved = (
+            base.join(contested.select("chip_id").distinct(), "chip_id", "left_semi")
+            .select("device_id")
+            .unionByName(contested.select("device_id"))
+            .distinct()
+        )
+        slice_base = materialize(base.join(involved, "device_id", "left_semi"))
+        slice_changes = materialize(changes.join(involved, "device_id", "left_semi"))
+        while True:
+            timeline = _timeline(slice_base, slice_changes, blocked)
+            held = materialize(_chip_held(timeline, contested))
+            changed = held.join(blocked, "change_id", "left_anti").limit(1).count() + blocked.join(
+                held, "change_id", "left_anti"
+            ).limit(1).count()
+            blocked = held
+            if changed == 0:
+                break
+    return materialize(_timeline(base, changes, blocked))
 
 
 def final_devices(timeline: DataFrame) -> DataFrame:
