@@ -10,8 +10,9 @@ The feed is applied as one plan instead of a loop:
 
 * Per device, the stored row and the device's changes form a timeline.  Whether the device is
   present before a change is the last "set" event before it (stored row or accepted insert:
-  present; delete: absent), found with one window per device.  Updates and deletes succeed
-  exactly when the device is present; an insert succeeds when it is absent.
+  present; delete: absent).  It is found with a two-level ordered scan (``keelson.operators.scan``)
+  so that a device with a very long history is still spread over many tasks.  Updates and
+  deletes succeed exactly when the device is present; an insert succeeds when it is absent.
 * Chip holding couples devices: an insert is refused while another present device holds its
   chip.  The holding intervals follow from the presence timelines, and the timelines from the
   accepted inserts, so the refused-by-chip set is found by iterating both until it stops
@@ -24,19 +25,20 @@ The feed is applied as one plan instead of a loop:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions import scalar as fx
 from keelson.operators.changes import once_per_id
 from keelson.operators.constraints import apply_defaults
+from keelson.operators.scan import CHUNK, scan_before, with_chunks
 from keelson.plans.common import DEVICE_DEFAULTS, DEVICE_VALUE_COLUMNS, output_store
 from keelson.sources.store import commit_tables, materialize
 from keelson.sources.tables import DEVICE_COLUMNS, Tables
 
 GUARDED = ["chip_id", "device_type", "powered_by"]
 UPDATABLE = ["device_name", "description", "account_id"]
-_ORDER = ["change_ts", "change_id"]
+EVENT_ORDER = ["_is_change", "change_ts", "change_id"]
 
 
 def _order() -> Column:
@@ -98,12 +100,11 @@ def _timeline(base: DataFrame, changes: DataFrame, blocked: DataFrame) -> DataFr
         .withColumn("_chip_held", F.coalesce(F.col("_chip_held"), F.lit(False)))
     )
     op = F.col("op")
+    events = with_chunks(events.withColumn("_is_change", op != F.lit("stored")), ["device_id"], EVENT_ORDER)
     clean_insert = (op == "insert") & (F.size("_static") == 0) & ~F.col("_chip_held")
     sets = F.when(op == "stored", F.lit(True)).when(clean_insert, F.lit(True)).when(op == "delete", F.lit(False))
-    device = Window.partitionBy("device_id").orderBy(*[F.col(c).asc_nulls_first() for c in _ORDER])
-    before = device.rowsBetween(Window.unboundedPreceding, -1)
-    after = device.rowsBetween(1, Window.unboundedFollowing)
-    timed = events.withColumn("_present_before", F.coalesce(F.last(sets, ignorenulls=True).over(before), F.lit(False)))
+    timed = scan_before(events, ["device_id"], EVENT_ORDER, sets, "_present_before")
+    timed = timed.withColumn("_present_before", F.coalesce(F.col("_present_before"), F.lit(False)))
     present = F.col("_present_before")
     ok = (
         F.when(op == "stored", F.lit(True))
@@ -115,15 +116,11 @@ def _timeline(base: DataFrame, changes: DataFrame, blocked: DataFrame) -> DataFr
     start = (op.isin("stored", "insert")) & F.col("_ok")
     name_set = start | ((op == "update") & F.col("_ok") & fx.assigned("device_name"))
     named = F.when(op == "insert", fx.auto_name("device_name", "device_id")).otherwise(F.col("device_name"))
-    return (
-        timed.withColumn("_start", start)
-        .withColumn(
-            "_end",
-            F.first(F.when(op == "delete", _order()), ignorenulls=True).over(after),
-        )
-        .withColumn("_name_now", F.when(name_set, F.struct(named.alias("v"))))
-        .withColumn("_name_before", F.last("_name_now", ignorenulls=True).over(before))
-    )
+    timed = timed.withColumn("_start", start)
+    timed = scan_before(timed, ["device_id"], EVENT_ORDER, F.when(op == "delete", _order()), "_end", reverse=True)
+    return scan_before(
+        timed, ["device_id"], EVENT_ORDER, F.when(name_set, F.struct(named.alias("v"))), "_name_before"
+    ).drop(CHUNK)
 
 
 def _chip_held(timeline: DataFrame, inserts: DataFrame) -> DataFrame:
@@ -143,11 +140,8 @@ def _chip_held(timeline: DataFrame, inserts: DataFrame) -> DataFrame:
         F.lit(0).alias("_kind"), F.lit(-1).alias("_delta"),
     )
     probes = inserts.select("chip_id", "change_ts", "change_id", F.lit(1).alias("_kind"), F.lit(0).alias("_delta"))
-    merged = opens.unionByName(closes).unionByName(probes)
-    per_chip = Window.partitionBy("chip_id").orderBy(
-        F.col("change_ts").asc_nulls_first(), F.col("change_id").asc_nulls_first(), F.col("_kind")
-    ).rowsBetween(Window.unboundedPreceding, -1)
-    held = merged.withColumn("_open", F.coalesce(F.sum("_delta").over(per_chip), F.lit(0)))
+    merged = with_chunks(opens.unionByName(closes).unionByName(probes), ["chip_id"], ["change_ts", "change_id", "_kind"])
+    held = scan_before(merged, ["chip_id"], ["change_ts", "change_id", "_kind"], F.col("_delta"), "_open", how="sum")
     return held.where((F.col("_kind") == 1) & (F.col("_open") > 0)).select("change_id")
 
 
