@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from keelson.functions import scalar as fx
 from keelson.operators.changes import once_per_id
 from keelson.operators.constraints import apply_defaults
-from keelson.operators.scan import CHUNK, scan_before, with_chunks
+from keelson.operators.scan import CHUNK, has_hot_key, prepare_scan, scan_before
 from keelson.plans.common import DEVICE_DEFAULTS, DEVICE_VALUE_COLUMNS, output_store
 from keelson.sources.store import commit_tables, materialize
 from keelson.sources.tables import DEVICE_COLUMNS, Tables
@@ -80,7 +80,7 @@ def prepare_changes(changes: DataFrame, accounts: DataFrame) -> DataFrame:
     return rows.withColumn("_static", static).drop("_account_known")
 
 
-def _timeline(base: DataFrame, changes: DataFrame, blocked: DataFrame) -> DataFrame:
+def _timeline(base: DataFrame, changes: DataFrame, blocked: DataFrame, chunked: bool = False) -> DataFrame:
     """Events per device with presence before each event and the outcome of each change."""
     stored = base.select(
         F.lit(None).cast("timestamp_ntz").alias("change_ts"),
@@ -100,7 +100,9 @@ def _timeline(base: DataFrame, changes: DataFrame, blocked: DataFrame) -> DataFr
         .withColumn("_chip_held", F.coalesce(F.col("_chip_held"), F.lit(False)))
     )
     op = F.col("op")
-    events = with_chunks(events.withColumn("_is_change", op != F.lit("stored")), ["device_id"], EVENT_ORDER)
+    events = prepare_scan(
+        events.withColumn("_is_change", op != F.lit("stored")), ["device_id"], EVENT_ORDER, chunked=chunked
+    )
     clean_insert = (op == "insert") & (F.size("_static") == 0) & ~F.col("_chip_held")
     sets = F.when(op == "stored", F.lit(True)).when(clean_insert, F.lit(True)).when(op == "delete", F.lit(False))
     timed = scan_before(events, ["device_id"], EVENT_ORDER, sets, "_present_before")
@@ -123,7 +125,7 @@ def _timeline(base: DataFrame, changes: DataFrame, blocked: DataFrame) -> DataFr
     ).drop(CHUNK)
 
 
-def _chip_held(timeline: DataFrame, inserts: DataFrame) -> DataFrame:
+def _chip_held(timeline: DataFrame, inserts: DataFrame, chunked: bool = False) -> DataFrame:
     """Inserts whose chip a present device holds at their moment: change ids to refuse.
 
     Each start event opens a holding interval on its chip, closed by the device's next delete.
@@ -140,7 +142,9 @@ def _chip_held(timeline: DataFrame, inserts: DataFrame) -> DataFrame:
         F.lit(0).alias("_kind"), F.lit(-1).alias("_delta"),
     )
     probes = inserts.select("chip_id", "change_ts", "change_id", F.lit(1).alias("_kind"), F.lit(0).alias("_delta"))
-    merged = with_chunks(opens.unionByName(closes).unionByName(probes), ["chip_id"], ["change_ts", "change_id", "_kind"])
+    merged = prepare_scan(
+        opens.unionByName(closes).unionByName(probes), ["chip_id"], ["change_ts", "change_id", "_kind"], chunked=chunked
+    )
     held = scan_before(merged, ["chip_id"], ["change_ts", "change_id", "_kind"], F.col("_delta"), "_open", how="sum")
     return held.where((F.col("_kind") == 1) & (F.col("_open") > 0)).select("change_id")
 
@@ -161,6 +165,10 @@ def resolve_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     )
     spark = changes.sparkSession
     blocked = spark.createDataFrame([], "change_id bigint")
+    # Whether one device or one chip is hot enough to need chunked scans: decided once, since
+    # the events do not change between rounds.
+    hot_device = has_hot_key(base.select("device_id").unionByName(changes.select("device_id")), ["device_id"])
+    hot_chip = has_hot_key(holders, ["chip_id"])
     if contested.limit(1).count() > 0:
         involved = (
             base.join(contested.select("chip_id").distinct(), "chip_id", "left_semi")
@@ -171,15 +179,15 @@ def resolve_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
         slice_base = materialize(base.join(involved, "device_id", "left_semi"))
         slice_changes = materialize(changes.join(involved, "device_id", "left_semi"))
         while True:
-            timeline = _timeline(slice_base, slice_changes, blocked)
-            held = materialize(_chip_held(timeline, contested))
+            timeline = _timeline(slice_base, slice_changes, blocked, hot_device)
+            held = materialize(_chip_held(timeline, contested, hot_chip))
             changed = held.join(blocked, "change_id", "left_anti").limit(1).count() + blocked.join(
                 held, "change_id", "left_anti"
             ).limit(1).count()
             blocked = held
             if changed == 0:
                 break
-    return materialize(_timeline(base, changes, blocked))
+    return materialize(_timeline(base, changes, blocked, hot_device))
 
 
 def final_devices(timeline: DataFrame) -> DataFrame:

@@ -44,3 +44,36 @@ def test_two_level_scan_matches_sequential(spark):
                 for r in scan_before(chunked, ["k"], ["o"], F.col("v"), "out", how=how, reverse=reverse).collect()
             }
             assert got == _expected(rows, how, reverse), (how, reverse)
+
+
+def test_plain_and_chunked_scans_agree(spark):
+    from keelson.operators.scan import prepare_scan
+
+    rows = [(k, o, (o * 7) % 5 - 2 if o % 3 else None) for k in range(30) for o in range(20)]
+    df = spark.createDataFrame(rows, "k long, o long, v long")
+    plain = prepare_scan(df, ["k"], ["o"], partitions=4)
+    assert "_chunk" not in plain.columns
+    for how in ("last", "sum"):
+        got = {(r.k, r.o): r.out for r in scan_before(plain, ["k"], ["o"], F.col("v"), "out", how=how).collect()}
+        assert got == _expected(rows, how, False)
+
+
+def test_hot_key_is_chunked(spark):
+    from keelson.operators.scan import prepare_scan
+
+    rows = _rows()
+    df = spark.createDataFrame(rows, "k long, o long, v long")
+    chunked = prepare_scan(df, ["k"], ["o"], partitions=7, min_rows=10)
+    assert "_chunk" in chunked.columns
+    got = {(r.k, r.o): r.out for r in scan_before(chunked, ["k"], ["o"], F.col("v"), "out").collect()}
+    assert got == _expected(rows, "last", False)
+
+
+def test_plain_reverse_scan(spark):
+    from keelson.operators.scan import prepare_scan
+
+    rows = _rows()
+    df = prepare_scan(spark.createDataFrame(rows, "k long, o long, v long"), ["k"], ["o"])
+    for how in ("last", "sum"):
+        got = {(r.k, r.o): r.out for r in scan_before(df, ["k"], ["o"], F.col("v"), "out", how=how, reverse=True).collect()}
+        assert got == _expected(rows, how, True)
