@@ -297,3 +297,28 @@ def checked_device_counts(spark: SparkSession, folder: str, quarantine_dir: str
 
 CHECKED_DEVICE_COUNTS_SQL = f"SELECT * FROM ({DEVICES_PER_ACCOUNT_SQL}) d WHERE email IS NOT NULL"
 
+
+
+def accounts_over_member_limit(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose distinct stored members already reach users_count_limit, the cap on how
+    many people may use one account.  Repeated membership rows count once; memberships naming
+    no stored member do not count."""
+    t = Tables(spark, folder)
+    limited = t.accounts.where(F.col("users_count_limit").isNotNull()).select("account_id", "users_count_limit")
+    pairs = (
+        t.account_members.select("account_id", "member_id")
+        .distinct()
+        .join(t.members.select("member_id"), "member_id", "left_semi")
+    )
+    counts = rel.child_counts(limited, pairs.select("account_id"), "account_id", "member_count")
+    return counts.where(F.col("member_count") >= F.col("users_count_limit"))
+
+
+ACCOUNTS_OVER_MEMBER_LIMIT_SQL = """
+WITH p AS (SELECT DISTINCT account_id, member_id FROM account_members
+           WHERE member_id IN (SELECT member_id FROM members)),
+c AS (SELECT account_id, COUNT(*) AS n FROM p GROUP BY account_id)
+SELECT a.account_id, a.users_count_limit, COALESCE(c.n, 0) AS member_count
+FROM accounts a LEFT JOIN c ON c.account_id = a.account_id
+WHERE a.users_count_limit IS NOT NULL AND COALESCE(c.n, 0) >= a.users_count_limit
+"""

@@ -23,6 +23,7 @@ CASES = [
     (reads.accounts_over_quota, reads.ACCOUNTS_OVER_QUOTA_SQL),
     (reads.shard_type_mix, reads.SHARD_TYPE_MIX_SQL),
     (reads.checked_device_counts, reads.CHECKED_DEVICE_COUNTS_SQL),
+    (reads.accounts_over_member_limit, reads.ACCOUNTS_OVER_MEMBER_LIMIT_SQL),
 ]
 
 
