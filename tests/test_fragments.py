@@ -33,6 +33,7 @@ def test_emptied_shard_stays_empty(spark, tmp_path):
     from keelson.sources.store import Store
 
     store = Store(spark, str(tmp_path / "s"))
+    # Made-up accounts for the test, one per shard.
     rows = spark.createDataFrame(
         [(1, "a@x.ru", 5, None), (2, "b@y.com", 5, None)],
         "account_id long, email string, users_count_limit short, create_date date",
