@@ -126,15 +126,16 @@ def mix(
     rate = _rate(F.col("multiplier"), _leaning(F.col("size"), F.col("mean"), tilt), most)
     part = rate - F.floor(rate)
     place = F.col("chance") / (F.col("chance") + part)
-    placed = ranked.join(lookup(solved), "rank").select("rank", "size", rate.alias("rate"), place.alias("place"))
-    limits = solved.join(_thresholds(placed, solved), "rank", "left").select(
-        F.col(_SOURCE).alias("_s"), "words", "target", "mean", "multiplier", F.coalesce("threshold", F.lit(0.5)).alias("threshold")
+    placed = ranked.join(lookup(solved), "rank").select("rank", "size", "chance", rate.alias("rate"), place.alias("place"))
+    limits = solved.join(_thresholds(placed, solved, most), "rank", "left").select(
+        F.col(_SOURCE).alias("_s"), "words", "target", "mean", "multiplier", "last", F.coalesce("threshold", F.lit(0.0)).alias("threshold")
     )
     limits = stored(limits, "mix-limits")
     full = docs.drop("mix").withColumns({_SIZE: size, _SOURCE: F.col(source_column).cast("string")})
     own_rate = _rate(F.col("l.multiplier"), _leaning(F.col(_SIZE), F.col("l.mean"), tilt), most)
     own_place = chance / (chance + own_rate - F.floor(own_rate))
-    copies = F.floor(own_rate) + (own_place < F.col("l.threshold")).cast("long")
+    one_more = (own_place < F.col("l.threshold")) | F.coalesce(chance == F.col("l.last"), F.lit(False))
+    copies = F.floor(own_rate) + one_more.cast("long")
     return full.join(lookup(limits).alias("l"), F.col(_SOURCE).eqNullSafe(F.col("l._s"))).select(
         *[F.col(f"`{c}`") for c in docs.columns if c != "mix"],
         F.struct(
@@ -147,10 +148,11 @@ def mix(
     )
 
 
-def _thresholds(placed: DataFrame, sources: DataFrame) -> DataFrame:
+def _thresholds(placed: DataFrame, sources: DataFrame, most: float) -> DataFrame:
     """Per source, the place below which documents get one copy more, so that words meet the target.
 
     Found in two histograms of ``BINS`` bins, the second inside the bin where the first crosses.
+    What is then still missing goes to ``last``, the chance of the one document closest to it in size.
     """
     whole = placed.groupBy("rank").agg(F.sum(F.col("size") * F.floor("rate")).alias("sure"))
     need = sources.join(whole, "rank").select("rank", (F.col("target") - F.col("sure")).alias("need"), F.lit(0.0).alias("start"))
@@ -178,8 +180,15 @@ def _thresholds(placed: DataFrame, sources: DataFrame) -> DataFrame:
                 F.col("at.words").alias("words"),
             )
         )
-    near = F.when(F.col("need") * 2 >= F.col("words"), F.lit(width)).otherwise(F.lit(0.0))
-    return need.select("rank", (F.col("start") + near).alias("threshold"))
+    found = stored(need.select("rank", "need", F.col("start").alias("threshold")), "mix-thresholds")
+    gap = F.abs(F.col("size") - F.col("need"))
+    last = (
+        placed.join(lookup(found), "rank")
+        .where((F.col("place") >= F.col("threshold")) & (gap < F.col("need")) & (F.floor("rate") + 1 <= most))
+        .groupBy("rank")
+        .agg(F.min(F.struct(gap.alias("gap"), "chance")).alias("last"))
+    )
+    return found.join(lookup(last), "rank", "left").select("rank", "threshold", F.col("last.chance").alias("last"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
