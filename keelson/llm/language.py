@@ -62,8 +62,8 @@ def text_grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(0, len(batch), 2000):
-            part = batch.slice(at, 2000)
+        for at in range(0, len(batch), 500):
+            part = batch.slice(at, 500)
             langs = np.array(part.column(1).to_pylist(), dtype=object)
             grams, owner, _ = text_grams(part.column(0).to_pylist())
             for lang in sorted(set(langs)):
@@ -153,7 +153,7 @@ def identify(docs: DataFrame, model: LanguageFilter, text_column: str = "text")
     def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = held.value
         for column in texts:
-            parts = [column.slice(at, 2000).to_pylist() for at in range(0, len(column), 2000)]
+            parts = [column.slice(at, 500).to_pylist() for at in range(0, len(column), 500)]
             langs, scores, known = [], [], []
             for part in parts:
                 grams, owner, has_letter = text_grams(part)
