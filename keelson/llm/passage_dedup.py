@@ -155,8 +155,8 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]])) if len(anchors) else []
         low, high = (f.reduceat(docs, at) if len(docs) else docs for f in (np.minimum, np.maximum))
         yield pa.record_batch(
-            [pa.array(anchors[at].view(np.int64) if len(docs) else []).cast(pa.int64()), pa.array(low), pa.array(high)],
-            names=["anchor", "low", "high"],
+            [pa.array(anchors[at].view(np.int64) if len(docs) else []).cast(pa.int64()), pa.array(low), pa.array(high - low)],
+            names=["anchor", "low", "span"],
         )
 
 
@@ -167,8 +167,8 @@ def _filter_places(anchors: np.ndarray) -> Iterator[np.ndarray]:
 
 def shared_anchor_filter(texts: DataFrame) -> np.ndarray:
     """A Bloom filter, of a size that does not depend on the input, of anchors in two documents."""
-    found = texts.mapInArrow(_anchor_rows, "anchor long, low long, high long")
-    shared = found.groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
+    found = texts.mapInArrow(_anchor_rows, "anchor long, low long, span long")
+    shared = found.groupBy("anchor").agg(F.min("low").alias("low"), F.max(F.col("low") + F.col("span")).alias("high")).where("low < high")
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.zeros(FILTER_BITS, bool)
