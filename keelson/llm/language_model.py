@@ -145,6 +145,21 @@ class Vocabulary:
         return np.concatenate([own[-1:], own[:-1]]), own
 
 
+def frequent_words(counts: DataFrame, most: int, classes: int) -> Vocabulary:
+    """At most ``most`` words, all those whose count reaches a bound found from binned counts."""
+    step = F.floor(F.log(F.col("c")) * 50)
+    words, bound = 0, 0
+    for row in sorted(counts.groupBy(step.alias("bin")).agg(F.count("*").alias("n")).collect(), reverse=True):
+        words += row["n"]
+        if words > most:
+            bound = row["bin"] + 1
+            break
+    top = counts.where(step >= bound).toArrow()
+    order = np.argsort(-top["c"].to_numpy(), kind="stable")
+    top = top.take(order)
+    return Vocabulary(dict(zip(top["word"].to_pylist(), top["c"].to_pylist())), min(classes, len(top) + 1))
+
+
 def _count_pairs(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     held = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -199,7 +214,7 @@ def score(
     id_column: str = "doc_id",
     text_column: str = "text",
     classes: int = 4096,
-    frequent: int = 300_000,
+    frequent: int = 200_000,
 ) -> DataFrame:
     """Score every row with counts and a model learned from the rows that ``train`` selects.
 
@@ -214,8 +229,7 @@ def score(
         texts.mapInArrow(_count_tokens, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c")), "word-counts"
     )
     total, known = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("c"), "word").limit(frequent).toArrow()
-    vocabulary = Vocabulary(dict(zip(top["word"].to_pylist(), top["c"].to_pylist())), min(classes, known + 1))
+    vocabulary = frequent_words(counts, frequent, min(classes, known + 1))
     model = fit_model(texts, vocabulary)
     rest_words = known - min(known, vocabulary.classes - 1)
     rest_total = total - int(vocabulary.count_of[: vocabulary.classes - 1].sum())
