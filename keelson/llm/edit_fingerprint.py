@@ -81,15 +81,17 @@ def near_copies(prints: DataFrame, least: float = 0.8, band: int = 8) -> DataFra
     comparison a row.
     """
     starts = F.sequence(F.lit(0), F.lit(SLOTS // band - 1))
-    bands = prints.select("id", "fingerprint", F.explode(starts).alias("band")).select(
-        "id", "fingerprint", F.xxhash64("band", F.expr(f"substring(fingerprint, band * {2 * band} + 1, {2 * band})")).alias("key")
-    )
-    firsts = bands.groupBy("key").agg(F.min(F.struct("id", "fingerprint")).alias("first"), F.count("*").alias("n"))
+    cut = F.expr(f"substring(fingerprint, band * {2 * band} + 1, {2 * band})")
+    bands = prints.select("id", "fingerprint", F.explode(starts).alias("band")).select("id", F.xxhash64("band", cut).alias("key"))
+    firsts = bands.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     firsts = stored(firsts.where("n > 1").select("key", "first"), "fingerprint-bands")
-    pairs = bands.join(firsts, "key").where("first.id < id").select("id", "fingerprint", "first").distinct()
-    own, other = F.unhex("fingerprint"), F.unhex("first.fingerprint")
-    equal = F.size(F.filter(F.sequence(F.lit(1), F.lit(SLOTS)), lambda i: F.substr(own, i, F.lit(1)) == F.substr(other, i, F.lit(1))))
-    return pairs.where(equal >= least * SLOTS).groupBy("id").agg(F.min("first.id").alias("copy_of"))
+    pairs = bands.join(firsts, "key").where("first < id").select("id", "first").distinct()
+    other = prints.select(F.col("id").alias("first"), F.col("fingerprint").alias("other"))
+    own_slots, other_slots = F.unhex("fingerprint"), F.unhex("other")
+    slot = lambda slots, i: F.substr(slots, i, F.lit(1))
+    equal = F.size(F.filter(F.sequence(F.lit(1), F.lit(SLOTS)), lambda i: slot(own_slots, i) == slot(other_slots, i)))
+    verified = pairs.join(prints, "id").join(other, "first").where(equal >= least * SLOTS)
+    return verified.groupBy("id").agg(F.min("first").alias("copy_of"))
 
 
 def _with_successors(docs: DataFrame) -> DataFrame:
