@@ -30,6 +30,8 @@ from keelson.llm.common import documents, fold_of, stored
 END = b""
 SMOOTHING = 0.1
 DISCOUNT = 0.7
+#: Parameters are averaged in so many parts.
+PARTS = 16
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -80,8 +82,8 @@ class Model:
             out[at : at + 50_000] = scores + self.bias[b] - self.log_total[a]
         return out
 
-    def packed(self) -> bytes:
-        return np.concatenate([self.context.ravel(), self.target.ravel(), self.bias]).astype(np.float32).tobytes()
+    def packed(self) -> np.ndarray:
+        return np.concatenate([self.context.ravel(), self.target.ravel(), self.bias]).astype(np.float32)
 
     @staticmethod
     def unpacked(flat: np.ndarray, classes: int) -> Model:
@@ -177,8 +179,16 @@ def _count_pairs(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return texts.mapInArrow(read, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
+def _mean_parameters(table: pa.Table) -> pa.Table:
+    """The mean of what all tasks found for one part of the parameters."""
+    total = np.zeros(1, np.float32)
+    for values in table["values"]:
+        total = total + np.frombuffer(values.as_py(), np.float32)
+    return pa.table({"part": table["part"].slice(0, 1), "values": pa.array([(total / len(table)).tobytes()], pa.binary())})
+
+
 def fit_model(texts: DataFrame, vocabulary: Vocabulary, size: int = 24, rounds: int = 3, trainers: int = 12) -> Model:
-    """Train on the class pairs of all texts; ``trainers`` tasks send one parameter set a round."""
+    """Train on the class pairs of all texts; ``trainers`` tasks train side by side."""
     pairs = _count_pairs(texts, vocabulary)
     pairs = stored(pairs.repartition(trainers, F.xxhash64("pair")), "language-model-pairs")
     classes, rng = vocabulary.classes, np.random.default_rng(11)
@@ -198,12 +208,14 @@ def fit_model(texts: DataFrame, vocabulary: Vocabulary, size: int = 24, rounds:
                 start, share = held.value
                 seed = 1000 * turn + TaskContext.get().partitionId()
                 result = train_round(start, code // classes, code % classes, n, share, seed)
-                yield pa.record_batch([pa.array([result.packed()], pa.large_binary())], names=["parameters"])
-
-        sent = pairs.repartition(trainers, F.xxhash64("pair")).mapInArrow(train, "parameters binary").toArrow()
-        flats = [np.frombuffer(x.as_py(), np.float32) for x in sent["parameters"]]
-        if flats:
-            model = Model.unpacked(np.mean(flats, axis=0), classes)
+                parts = [part.tobytes() for part in np.array_split(result.packed(), PARTS)]
+                yield pa.record_batch([pa.array(range(PARTS), pa.int64()), pa.array(parts, pa.binary())], names=["part", "values"])
+
+        trained = pairs.repartition(trainers, F.xxhash64("pair")).mapInArrow(train, "part long, values binary")
+        sent = trained.groupBy("part").applyInArrow(_mean_parameters, "part long, values binary").toArrow().sort_by("part")
+        if len(sent):
+            flat = np.concatenate([np.frombuffer(x.as_py(), np.float32) for x in sent["values"]])
+            model = Model.unpacked(flat, classes)
     model.normalise()
     return model
 
