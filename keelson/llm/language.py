@@ -43,12 +43,12 @@ def text_grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndar
     points = np.frombuffer("".join(low).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     letters = _letter_table()[points]
     owner = np.repeat(np.arange(len(low)), [len(x) for x in low])
+    has_letter = np.zeros(len(low), dtype=bool)
+    has_letter[owner[letters]] = True
     keep = letters.copy()
     keep[1:] |= letters[:-1]
     keep[:-1] |= letters[1:]
     points, owner = np.where(letters, points, 0)[keep].astype(np.uint64), owner[keep]
-    has_letter = np.zeros(len(low), dtype=bool)
-    has_letter[owner] = True
     count = len(points) - GRAM + 1
     if count <= 0:
         return np.empty(0, np.uint64), np.empty(0, np.int64), has_letter

@@ -21,6 +21,8 @@ from keelson.llm.common import WORD_PATTERN, documents, lookup, stored
 from keelson.operators.keys import consecutive_ids
 
 BINS = 4096
+#: So many documents of a source are chosen by size, to close the gap that the threshold leaves.
+LAST = 4
 _SIZE, _SOURCE = "_mix_size", "_mix_source"
 
 
@@ -134,7 +136,7 @@ def mix(
     full = docs.drop("mix").withColumns({_SIZE: size, _SOURCE: F.col(source_column).cast("string")})
     own_rate = _rate(F.col("l.multiplier"), _leaning(F.col(_SIZE), F.col("l.mean"), tilt), most)
     own_place = chance / (chance + own_rate - F.floor(own_rate))
-    one_more = (own_place < F.col("l.threshold")) | F.coalesce(chance == F.col("l.last"), F.lit(False))
+    one_more = (own_place < F.col("l.threshold")) | F.coalesce(F.array_contains("l.last", chance), F.lit(False))
     copies = F.floor(own_rate) + one_more.cast("long")
     return full.join(lookup(limits).alias("l"), F.col(_SOURCE).eqNullSafe(F.col("l._s"))).select(
         *[F.col(f"`{c}`") for c in docs.columns if c != "mix"],
@@ -152,7 +154,7 @@ def _thresholds(placed: DataFrame, sources: DataFrame, most: float) -> DataFrame
     """Per source, the place below which documents get one copy more, so that words meet the target.
 
     Found in two histograms of ``BINS`` bins, the second inside the bin where the first crosses.
-    What is then still missing goes to ``last``, the chance of the one document closest to it in size.
+    What is then still missing goes to the largest documents that still fit; ``last`` has their chances.
     """
     whole = placed.groupBy("rank").agg(F.sum(F.col("size") * F.floor("rate")).alias("sure"))
     need = sources.join(whole, "rank").select("rank", (F.col("target") - F.col("sure")).alias("need"), F.lit(0.0).alias("start"))
@@ -180,15 +182,24 @@ def _thresholds(placed: DataFrame, sources: DataFrame, most: float) -> DataFrame
                 F.col("at.words").alias("words"),
             )
         )
-    found = stored(need.select("rank", "need", F.col("start").alias("threshold")), "mix-thresholds")
-    gap = F.abs(F.col("size") - F.col("need"))
-    last = (
-        placed.join(lookup(found), "rank")
-        .where((F.col("place") >= F.col("threshold")) & (gap < F.col("need")) & (F.floor("rate") + 1 <= most))
-        .groupBy("rank")
-        .agg(F.min(F.struct(gap.alias("gap"), "chance")).alias("last"))
-    )
-    return found.join(lookup(last), "rank", "left").select("rank", "threshold", F.col("last.chance").alias("last"))
+    found = need.select("rank", "need", F.col("start").alias("threshold"), F.array().cast("array<double>").alias("last"))
+    fits = (F.col("size") > 0) & (F.col("size") <= F.col("need"))
+    for _ in range(LAST):
+        found = stored(found, "mix-thresholds")
+        free = (F.col("place") >= F.col("threshold")) & ~F.array_contains("last", F.col("chance"))
+        closest = (
+            placed.join(lookup(found), "rank")
+            .where(free & fits & (F.floor("rate") + 1 <= most))
+            .groupBy("rank")
+            .agg(F.max(F.struct("size", "chance")).alias("one"))
+        )
+        found = found.join(lookup(closest), "rank", "left").select(
+            "rank",
+            (F.col("need") - F.coalesce("one.size", F.lit(0))).alias("need"),
+            "threshold",
+            F.when(F.col("one").isNull(), F.col("last")).otherwise(F.array_append("last", F.col("one.chance"))).alias("last"),
+        )
+    return found.select("rank", "threshold", "last")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
