@@ -101,6 +101,8 @@ def first_n_per_group(
     tasks, and the final window sees at most ``salts * n`` rows per group.
     """
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(*order_cols), F.lit(salts)))
+    # Asked for outright: input that comes partitioned by the group would keep a hot one whole.
+    salted = salted.repartition(*group_cols, "_salt")
     slice_window = Window.partitionBy(*group_cols, "_salt").orderBy(*order_cols)
     survivors = (
         salted.withColumn("_r1", F.row_number().over(slice_window))

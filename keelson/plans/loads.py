@@ -373,14 +373,14 @@ def device_name_lookup(
 ) -> DataFrame:
     """Type and power of devices with one exact name, answered from a narrow copy sorted by name.
 
-    The copy holds only (name, type, power, id), range-partitioned and sorted on the name, so
+    The copy holds only (name, type, power, id), range-partitioned and sorted on the name and then the id, which splits a very common name, so
     the pushed-down equality filter skips every row group whose name range excludes the value.
     """
     devices = Tables(spark, folder).devices
     narrow = devices.select("device_name", "device_type", "powered_by", "device_id")
     store = output_store(spark, "device-name-lookup", out_dir)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    store.write(narrow.repartitionByRange(parts, "device_name").sortWithinPartitions("device_name"), "by_name")
+    store.write(narrow.repartitionByRange(parts, "device_name", "device_id").sortWithinPartitions("device_name", "device_id"), "by_name")
     return store.read("by_name").where(F.col("device_name") == F.lit(name)).select(
         "device_id", "device_type", "powered_by"
     )

@@ -227,9 +227,9 @@ FROM devices d LEFT JOIN (SELECT * FROM s WHERE NOT collision) s ON s.old_accoun
 def cascade_delete_full_chain(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Delete accounts with everything hanging from them; count removed rows per table.
 
-    Removed groups and devices are found once and joined to the link tables as key sets.  Each
-    table is written once, partitioned by a ``removed`` flag: ``<table>/removed=false`` is the
-    next version of the table.  The six versions are committed together.
+    Removed groups and devices are joined to the link tables as key sets.  Each table's kept
+    rows are its next version and its removed rows go to ``removed/``.  The six versions are
+    committed together.
     """
     t = Tables(spark, folder)
     targets = delete_targets(t.account_changes)
@@ -257,18 +257,14 @@ def cascade_delete_full_chain(spark: SparkSession, folder: str, out_dir: str | N
         "favourites": (favourites, t.favourites.columns),
     }
     store = output_store(spark, "cascade-chain", out_dir)
-    # One write per table, split by the removal flag: the kept part is the next version and
-    # the removed part is counted from its files.  The manifest commits all six together.
+    # The kept rows are the table's next version; the removed ones go to a folder of their own.
     for name, (df, cols) in tables.items():
-        df.select(*cols, F.col("_gone").alias("removed")).write.mode("errorifexists").partitionBy("removed").parquet(
-            store.path(name)
-        )
+        store.write(df.where(~F.col("_gone")).select(*cols), name)
+    removed = {name: store.write(df.where("_gone").select(*cols), f"removed/{name}") for name, (df, cols) in tables.items()}
     store.commit(list(tables))
     counts = [
-        spark.read.parquet(store.path(name))
-        .agg(F.count(F.when(F.col("removed").cast("boolean"), F.lit(1))).alias("removed_rows"))
-        .select(F.lit(name).alias("table_name"), F.col("removed_rows").cast("bigint"))
-        for name in tables
+        rows.agg(F.count("*").alias("removed_rows")).select(F.lit(name).alias("table_name"), "removed_rows")
+        for name, rows in removed.items()
     ]
     out = counts[0]
     for c in counts[1:]:

@@ -12,6 +12,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from keelson.sources.tables import table_path
 
 MANIFEST = "_manifest"
 
@@ -63,17 +66,20 @@ class Store:
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """Where a table lies; the name jobs read tables by, so one job's output can feed the next."""
+        return table_path(self.root, name)
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        return self.read(name)
+        return self.read(name, df.schema)
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """Read a table back; with its schema, one without any row and file is empty, not an error."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(name))
 
     def commit(self, names: list[str]) -> None:
         """Mark a set of tables written together as complete."""
@@ -97,9 +103,3 @@ def commit_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame])
     written = {name: store.write(df, name) for name, df in tables.items()}
     store.commit(list(tables))
     return written
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local tests can inspect written folders."""
-    return path[len("file:") :] if path.startswith("file:") else path
-

@@ -41,7 +41,7 @@ def test_checked_load_matches_sql(spark, data_root, which, job, sql):
 def test_strict_load_refuses_whole_batch(spark, sf01, tmp_path):
     out = str(tmp_path / "strict")
     row = loads.checked_device_load_strict(spark, sf01, out).first()
-    devices = spark.read.parquet(f"{out}/next/devices")
+    devices = spark.read.parquet(f"{out}/next/devices.parquet")
     stored = spark.read.parquet(f"{sf01}/devices.parquet")
     if row.bad_rows > 0:
         assert row.loaded == 0 and devices.count() == stored.count()

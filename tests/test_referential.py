@@ -27,8 +27,8 @@ def test_cascade_leaves_no_orphans(spark, sf01, tmp_path):
     from pyspark.sql import functions as F
 
     refp.delete_accounts_cascade(spark, sf01, str(tmp_path / "out"))
-    accounts = spark.read.parquet(str(tmp_path / "out" / "accounts"))
-    devices = spark.read.parquet(str(tmp_path / "out" / "devices"))
+    accounts = spark.read.parquet(str(tmp_path / "out" / "accounts.parquet"))
+    devices = spark.read.parquet(str(tmp_path / "out" / "devices.parquet"))
     targets = refp.delete_targets(spark.read.parquet(f"{sf01}/account_changes.parquet"))
     assert devices.join(targets, "account_id", "left_semi").count() == 0
     assert accounts.join(targets, "account_id", "left_semi").count() == 0

@@ -11,3 +11,27 @@ def test_joint_commit_writes_manifest_last(spark, tmp_path):
     partial = Store(spark, str(tmp_path / "version-2"))
     partial.write(a, "a")
     assert not partial.committed()
+
+
+def test_an_empty_table_reads_back_and_feeds_the_next_job(spark, tmp_path):
+    from keelson.sources.store import Store
+    from keelson.sources.tables import read_table
+
+    store = Store(spark, str(tmp_path))
+    empty = spark.createDataFrame([], "shard string, n long")
+    assert store.write(empty, "plain").count() == 0
+    assert store.write(empty, "parted", partition_by=["shard"]).count() == 0
+    store.write(spark.range(3), "devices")
+    assert read_table(spark, str(tmp_path), "devices").count() == 3
+
+
+def test_a_repeated_id_is_named_before_a_stored_email(spark):
+    """Made-up inserts: the second repeats the first one's id and has a stored email."""
+    from keelson.plans.shards import route_decisions
+
+    kind = "change_id long, change_ts timestamp_ntz, account_id long, email string, users_count_limit short, create_date date, set_columns array<string>"
+    day = __import__("datetime").datetime(2025, 1, 1)
+    rows = [(1, day, 7, "new@x.ru", 1, day.date(), None), (2, day, 7, "old@x.ru", 1, day.date(), None), (3, day, 8, "old@x.ru", 1, day.date(), None)]
+    shards = spark.createDataFrame([(1, "old@x.ru", 1, day.date(), "ru")], "account_id long, email string, users_count_limit short, create_date date, shard string")
+    reasons = {r["change_id"]: r["reason"] for r in route_decisions(spark.createDataFrame(rows, kind), shards).collect()}
+    assert reasons == {1: None, 2: "duplicate_id", 3: "duplicate_email"}
