@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from keelson.llm.common import stored
 
 
+def _open_nodes(edges: DataFrame) -> int:
+    """How many nodes lead to a smaller one and have another edge besides."""
+    up, down = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")), edges.select("b", F.lit(0))
+    degrees = up.union(down).groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n"))
+    return degrees.where("up > 0 and n > 1").count()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b); the component is its smallest node.
 
@@ -16,17 +23,12 @@ def components(edges: DataFrame) -> DataFrame:
     are combined before the shuffle and joined back, so no task gathers a node's neighbours.
     """
     edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    state = None
-    while True:
-        new_state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if new_state == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select("b", "b").distinct()
-            )
-        state = new_state
+    while _open_nodes(edges):
         both = edges.union(edges.select("b", "a"))
-        least = stored(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least")
-        edges = stored(both.where("b > a").join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct(), "edges")
-        least = stored(edges.groupBy("a").agg(F.min("b").alias("m")), "least")
-        smaller = edges.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = stored(smaller.union(least.select("a", "m")).distinct(), "edges")
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = stored(larger.distinct(), "edges")
+        least = edges.groupBy("a").agg(F.min("b").alias("m"))
+        ends = F.explode(F.array_distinct(F.array("a", F.when(F.col("b") != F.col("m"), F.col("b")).otherwise(F.col("a")))))
+        edges = stored(edges.join(least, "a").select(ends.alias("a"), F.col("m").alias("b")).distinct(), "edges")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
