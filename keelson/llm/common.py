@@ -31,6 +31,11 @@ def fold_of(id_column: str, folds: int):
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def lookup(table: DataFrame, most_rows: int = 200_000) -> DataFrame:
-    """A side to join with: sent to every executor if its counted rows are few, else shuffled."""
-    return F.broadcast(table) if table.limit(most_rows + 1).count() <= most_rows else table
+def lookup(table: DataFrame, most_rows: int = 200_000, within: DataFrame | None = None) -> DataFrame:
+    """A side to join with: sent to every executor if its counted rows are few, else shuffled.
+
+    ``within`` is a stored table with at least as many rows, counted instead so that ``table`` is
+    not computed twice.
+    """
+    counted = table if within is None else within
+    return F.broadcast(table) if counted.limit(most_rows + 1).count() <= most_rows else table

@@ -73,7 +73,7 @@ def solve_multipliers(histogram: DataFrame, sources: DataFrame, most: float, til
         done = F.abs(F.col("reached") - F.col("target")) <= 1e-6 * F.col("target") + 1e-6
         state = stored(
             state.drop("open")
-            .join(lookup(sums), "rank")
+            .join(lookup(sums, within=sources), "rank")
             .select(
                 *sources.columns,
                 F.when(done, F.col("multiplier")).when(inside, newton).otherwise((low + high) / 2).alias("multiplier"),
@@ -193,7 +193,7 @@ def _thresholds(placed: DataFrame, sources: DataFrame, most: float) -> DataFrame
             .groupBy("rank")
             .agg(F.max(F.struct("size", "chance")).alias("one"))
         )
-        found = found.join(lookup(closest), "rank", "left").select(
+        found = found.join(lookup(closest, within=found), "rank", "left").select(
             "rank",
             (F.col("need") - F.coalesce("one.size", F.lit(0))).alias("need"),
             "threshold",
