@@ -12,6 +12,7 @@ then lie outside its largest component are compared with every block, so no link
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -96,13 +97,14 @@ class SignatureTree:
                 stack.append((level - 1, left[keep], right[keep]))
 
 
-def join_sets(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets with a similarity of ``percent`` or more.
+def join_sets(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> list[list[int]]:
+    """Groups of sets that links with a similarity of ``percent`` or more connect.
 
-    Sets with one label count as connected already, and so do sets that earlier links connect.
+    Sets with one label count as connected already, and so do sets that earlier links connect; a
+    set that took part in no new link is left out.
     """
     parent = list(range(int(labels.max()) + 1)) if len(labels) else []
-    links = []
+    linked = set()
 
     def root(x: int) -> int:
         while parent[x] != x:
@@ -113,7 +115,7 @@ def join_sets(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> list[
         a, b = root(labels[i]), root(labels[j])
         if a != b:
             parent[max(a, b)] = min(a, b)
-            links.append((i, j))
+            linked.update((i, j))
 
     size = np.array([len(s) for s in sets])
     if len(sets) > 4 * FAN:
@@ -131,7 +133,10 @@ def join_sets(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> list[
                 common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                 if 100 * common >= percent * (size[i] + size[j] - common):
                     connect(i, j)
-    return links
+    groups = defaultdict(list)
+    for i in sorted(linked):
+        groups[root(labels[i])].append(i)
+    return list(groups.values())
 
 
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
@@ -150,7 +155,7 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _links(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Exact links inside every (family, block) of members (id, set_key, label, family, block)."""
+    """Groups inside every (family, block) of members (id, set_key, label, family, block), as links."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,9 +172,12 @@ def _links(members: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
         sets = [s.values.to_numpy().view(np.uint64) for s in table["shingles"]]
         order = sorted(range(len(sets)), key=lambda i: (int(sets[i][0]), len(sets[i])))
         _, labels = np.unique(table["label"].to_numpy()[order], return_inverse=True)
-        links = join_sets([sets[i] for i in order], labels, percent)
         keys = keys[order]
-        return pa.table({"a": keys[[i for i, _ in links]].astype(np.int64), "b": keys[[j for _, j in links]].astype(np.int64)} if links else {"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        # Every group is sent as links to its smallest key, so only groups in several blocks are left to join.
+        groups = [np.sort(keys[group]) for group in join_sets([sets[i] for i in order], labels, percent)]
+        a = np.concatenate([g[1:] for g in groups] or [keys[:0]])
+        b = np.concatenate([np.repeat(g[:1], len(g) - 1) for g in groups] or [keys[:0]])
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     side = lookup(members.withColumnRenamed("id", "_id"))
     texts = docs.join(side, docs["id"] == side["_id"]).select("text", "set_key", "label", "family", "block")
