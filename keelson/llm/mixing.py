@@ -23,6 +23,8 @@ from keelson.operators.keys import consecutive_ids
 BINS = 4096
 #: So many documents of a source are chosen by size, to close the gap that the threshold leaves.
 LAST = 4
+#: Tasks for tables with a row per source, which need no more however many tasks read the documents.
+FEW = 8
 _SIZE, _SOURCE = "_mix_size", "_mix_source"
 
 
@@ -64,7 +66,7 @@ def solve_multipliers(histogram: DataFrame, sources: DataFrame, most: float, til
         sums = histogram.join(lookup(state.select("rank", "mean", "multiplier")), "rank").groupBy("rank").agg(
             F.sum(weight * rate).alias("reached"),
             F.sum(weight * leaning * rate * (1 - rate / most)).alias("slope"),
-        )
+        ).coalesce(FEW)
         over = F.col("reached") > F.col("target")
         low = F.when(over, F.col("low")).otherwise(F.col("multiplier"))
         high = F.when(over, F.col("multiplier")).otherwise(F.col("high"))
@@ -181,6 +183,7 @@ def _thresholds(placed: DataFrame, sources: DataFrame, most: float) -> DataFrame
                 (F.col("at.start") + F.col("at.bin") * width).alias("start"),
                 F.col("at.words").alias("words"),
             )
+            .coalesce(FEW)
         )
     found = need.select("rank", "need", F.col("start").alias("threshold"), F.array().cast("array<double>").alias("last"))
     fits = (F.col("size") > 0) & (F.col("size") <= F.col("need"))
@@ -192,6 +195,7 @@ def _thresholds(placed: DataFrame, sources: DataFrame, most: float) -> DataFrame
             .where(free & fits & (F.floor("rate") + 1 <= most))
             .groupBy("rank")
             .agg(F.max(F.struct("size", "chance")).alias("one"))
+            .coalesce(FEW)
         )
         found = found.join(lookup(closest, within=found), "rank", "left").select(
             "rank",
