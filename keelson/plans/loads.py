@@ -344,11 +344,17 @@ def refresh_limits(state: DataFrame, new_accounts: DataFrame, changed_emails: Da
     return kept.unionByName(redone)
 
 
-def refresh_account_limits(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the stored account limits current from a delta: deletes and checked inserts."""
+def refresh_account_limits(
+    spark: SparkSession, folder: str, stored_limits: DataFrame | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Keep the stored account limits current from a delta: deletes and checked inserts.
+
+    ``stored_limits`` is the ``limits_state`` table that the last run wrote for these accounts; only the first
+    run, which has none, builds it from all accounts.
+    """
     t = Tables(spark, folder)
     store = output_store(spark, "refresh-account-limits", out_dir)
-    state = store.write(limits_state(t.accounts), "limits_state")
+    state = store.write(limits_state(t.accounts), "limits_state") if stored_limits is None else stored_limits
     targets = (
         with_op(once_per_id(t.account_changes, "change_id"), "delete")
         .where(F.col("account_id").isNotNull())

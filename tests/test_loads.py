@@ -1,6 +1,8 @@
 import pytest
 from oracle import assert_same, duck, rows_of_spark
 
+from pyspark.sql import functions as F
+
 from keelson.plans import loads
 
 CASES = [
@@ -47,3 +49,29 @@ def test_strict_load_refuses_whole_batch(spark, sf01, tmp_path):
         assert row.loaded == 0 and devices.count() == stored.count()
     else:
         assert devices.count() == stored.count() + row.batch_rows
+
+
+def test_two_refreshes_of_stored_limits_equal_a_rebuild(spark):
+    # Made-up accounts for the test: b's second holder comes and goes, c is deleted, d is new.
+    kind = "account_id long, email string, users_count_limit short"
+    versions = [
+        spark.createDataFrame(rows, kind)
+        for rows in (
+            [(1, "a", 5), (2, "b", 6), (3, "c", 7)],
+            [(1, "a", 5), (2, "b", 6), (4, "b", 8)],
+            [(1, "a", 5), (4, "b", 8), (5, "d", 9), (6, None, 1)],
+        )
+    ]
+    state = loads.limits_state(versions[0])
+    for accounts, changed in ((versions[1], ["b", "c"]), (versions[2], ["b", "d", None])):
+        state = loads.refresh_limits(state, accounts, spark.createDataFrame([(e,) for e in changed], "email string"))
+    assert sorted(state.collect()) == sorted(loads.limits_state(versions[2]).collect())
+
+
+def test_limits_refresh_starts_from_the_stored_state(spark, sf01):
+    stored = loads.limits_state(spark.read.parquet(f"{sf01}/accounts.parquet"))
+    untouched = stored.withColumn("users_count_limit", F.lit(-1).cast("short"))
+    refreshed = loads.refresh_account_limits(spark, sf01, stored_limits=untouched)
+    rebuilt = loads.refresh_account_limits(spark, sf01)
+    assert refreshed.count() == rebuilt.count()
+    assert refreshed.where("users_count_limit = -1").count() > 0

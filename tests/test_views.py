@@ -1,6 +1,7 @@
 import pytest
 import sequential as seq
 from oracle import assert_same, duck, rows_of_spark
+from pyspark.sql import functions as F
 
 from keelson.plans import keys, shards, views
 
@@ -61,3 +62,20 @@ def test_view_update_refusals():
     assert views.view_update_refusal(["email", "chip_id"]) == "email"
     assert views.view_update_refusal(["powered_by"]) == "parameters"
     assert views.view_update_refusal(["device_name"]) is None
+
+
+def test_view_delete_takes_a_condition_on_device_columns(spark, sf01, tmp_path):
+    out = str(tmp_path / "deleted")
+    gone = views.view_delete_devices(spark, sf01, condition=F.col("device_name") == "Device", out_dir=out)
+    sql = """SELECT device_id, chip_id, account_id FROM devices WHERE chip_id IN (
+        SELECT chip_id FROM devices WHERE device_name = 'Device' AND account_id IN (SELECT account_id FROM accounts))"""
+    assert gone.count() > 0
+    assert_same(gone, duck(sf01), sql)
+
+
+def test_refused_view_updates_write_nothing(spark, sf01, tmp_path):
+    out = tmp_path / "refused"
+    for assigned, reason in ((["powered_by", "email"], "email"), (["device_name", "chip_id"], "parameters")):
+        with pytest.raises(ValueError, match=reason):
+            views.view_update_devices(spark, sf01, {c: F.lit(None) for c in assigned}, out_dir=str(out))
+    assert not out.exists()
