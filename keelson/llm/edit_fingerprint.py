@@ -23,6 +23,8 @@ from keelson.llm.common import documents, stored
 
 SLOTS = 128
 CHECK_STEPS = 32
+#: Texts are walked together until they hold so many characters, which bounds a task's memory.
+BLOCK_CHARS = 6_000_000
 _FACTOR = np.uint32(2654435761)
 
 
@@ -46,12 +48,11 @@ _STEPS = _sampled_steps()
 def fingerprints(texts: list[str]) -> np.ndarray:
     """A row of ``SLOTS`` bytes for each text; an empty text's are all 0."""
     gap = "\0" * (CHECK_STEPS + 4)
-    points = np.frombuffer((gap.join(texts) + gap).encode("utf-32-le", "surrogatepass"), np.uint32)
+    codes = np.frombuffer((gap.join(texts) + gap).encode("utf-32-le", "surrogatepass"), np.uint32) * _FACTOR
     lengths = np.array([len(t) for t in texts], np.int64)
     place = np.concatenate([[0], np.cumsum(lengths + len(gap))[:-1]]) if len(texts) else lengths
     end, rows, step = place + lengths, np.arange(len(texts)), 0
     out = np.zeros((len(texts), SLOTS), np.uint8)
-    codes = points * _FACTOR
     while len(rows):
         if step % CHECK_STEPS == 0:
             on = place < end
@@ -157,11 +158,17 @@ def compare_with_edits(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
+        held = 0
         for batch in batches:
-            rows += zip(*(c.to_pylist() for c in batch.columns))
-            if len(rows) > 1:
-                yield compare(rows)
-                rows = rows[-1:]
+            for at in range(0, len(batch), 100):
+                more = list(zip(*(c.to_pylist() for c in batch.slice(at, 100).columns)))
+                rows += more
+                held += sum(len(row[3]) for row in more)
+                if held >= BLOCK_CHARS:
+                    yield compare(rows)
+                    rows, held = rows[-1:], len(rows[-1][3])
+        if len(rows) > 1:
+            yield compare(rows)
 
     kind = (
         "id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
