@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.common import stored
+from keelson.llm.common import lookup, stored
+
+#: So many members of a large family are in each of its blocks.
+PIVOTS = 32
 
 
 def _open_nodes(edges: DataFrame) -> int:
@@ -32,3 +37,41 @@ def components(edges: DataFrame) -> DataFrame:
         ends = F.explode(F.array_distinct(F.array("a", F.when(F.col("b") != F.col("m"), F.col("b")).otherwise(F.col("a")))))
         edges = stored(edges.join(least, "a").select(ends.alias("a"), F.col("m").alias("b")).distinct(), "edges")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
+
+
+def linked_groups(members: DataFrame, link: Callable[[DataFrame], DataFrame], block: int) -> DataFrame:
+    """(node, component) of all links between members of one family.
+
+    ``members`` is stored and has node, family and what else ``link`` needs; a node may be in
+    several families.  ``link`` gets them with a label and a block and returns links (a, b) inside
+    every (family, block) that connect all nodes with a link there; equal labels count as connected.
+
+    A family of more than ``block`` members is dealt out in blocks that share some of them.  Those
+    that then lie outside its largest component are compared with every block, so no link is lost.
+    """
+    columns = members.columns
+    sizes = stored(members.groupBy("family").agg(F.ceil(F.count("*") / block).alias("blocks")), "family-blocks")
+    placed = members.join(lookup(sizes), "family").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+    pivot = F.pmod(F.xxhash64("node", F.lit(7)), F.col("blocks") * block) < PIVOTS
+    everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    dealt = F.explode(F.when((F.col("blocks") > 1) & pivot, everywhere).otherwise(F.array("own"))).alias("block")
+    links = stored(link(placed.select(*columns, F.col("node").alias("label"), dealt)), "links")
+    groups = stored(components(links), "groups")
+    if sizes.where("blocks > 1").isEmpty():
+        return groups
+
+    known = groups.select(F.col("node").alias("_node"), "component")
+    found = placed.where("blocks > 1").join(known, F.col("node") == F.col("_node"), "left")
+    found = stored(found.withColumn("label", F.coalesce("component", "node")).drop("_node", "component"), "large-families")
+    counts = found.groupBy("family", "label").count()
+    main = counts.groupBy("family").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
+    outside = found.join(lookup(stored(main, "main-groups")), "family").withColumn("out", F.col("label") != F.col("main"))
+    parts = outside.groupBy("family").agg(F.ceil(F.sum(F.col("out").cast("long")) / block).alias("parts"))
+    outside = outside.join(lookup(stored(parts, "outside-parts")), "family").where("parts > 0")
+    part = F.pmod(F.xxhash64("node", F.lit(9)), "parts")
+    all_parts = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    of_block = F.transform(all_parts, lambda p: F.col("own") * F.col("parts") + p)
+    of_part = F.transform(everywhere, lambda b: b * F.col("parts") + part)
+    both = F.when(F.col("out"), F.array_union(of_block, of_part)).otherwise(of_block)
+    more = link(outside.select(*columns, "label", F.explode(both).alias("block")))
+    return stored(components(links.union(more)), "groups")

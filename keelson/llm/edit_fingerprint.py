@@ -5,12 +5,13 @@ step and the character says.  All texts share these bits, so two walkers that a
 set apart soon meet again, and edit distance turns into Hamming distance between what they read.
 A fingerprint keeps ``SLOTS`` of the characters read, at steps drawn uniformly from the walk in a
 way that texts of similar length share.  Fingerprints with an equal band of slots are candidates
-for near copies and are verified by comparing all slots.
+for near copies and are compared with each other in all slots.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -20,11 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.common import documents, stored
+from keelson.llm.components import linked_groups
 
 SLOTS = 128
 CHECK_STEPS = 32
 #: Texts are walked together until they hold so many characters, which bounds a task's memory.
 BLOCK_CHARS = 6_000_000
+#: So many fingerprints are compared with each other in one piece.
+BLOCK = 4096
 _FACTOR = np.uint32(2654435761)
 
 
@@ -74,25 +78,83 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a == b).mean(axis=1)
 
 
-def near_copies(prints: DataFrame, least: float = 0.8, band: int = 8) -> DataFrame:
-    """(id, copy_of) for rows (id, fingerprint) whose fingerprint is much like an earlier one.
+def alike(prints: np.ndarray, labels: np.ndarray, least: int) -> np.ndarray:
+    """For each row the first row that chains of rows with ``least`` equal slots lead to.
 
-    Fingerprints are hexadecimal.  Each band of ``band`` slots groups the rows that agree on it;
-    a row is verified against the group's smallest id, so a group of any size costs one
-    comparison a row.
+    Rows with one label are connected already.
     """
-    starts = F.sequence(F.lit(0), F.lit(SLOTS // band - 1))
-    cut = F.expr(f"substring(fingerprint, band * {2 * band} + 1, {2 * band})")
-    bands = prints.select("id", "fingerprint", F.explode(starts).alias("band")).select("id", F.xxhash64("band", cut).alias("key"))
-    firsts = bands.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-    firsts = stored(firsts.where("n > 1").select("key", "first"), "fingerprint-bands")
-    pairs = bands.join(firsts, "key").where("first < id").select("id", "first").distinct()
-    other = prints.select(F.col("id").alias("first"), F.col("fingerprint").alias("other"))
-    own_slots, other_slots = F.unhex("fingerprint"), F.unhex("other")
-    slot = lambda slots, i: F.substr(slots, i, F.lit(1))
-    equal = F.size(F.filter(F.sequence(F.lit(1), F.lit(SLOTS)), lambda i: slot(own_slots, i) == slot(other_slots, i)))
-    verified = pairs.join(prints, "id").join(other, "first").where(equal >= least * SLOTS)
-    return verified.groupBy("id").agg(F.min("first").alias("copy_of"))
+    first = np.arange(len(prints))
+    left, slots, queue = first.copy(), np.ascontiguousarray(prints.T), []
+    while len(left):
+        if not queue:
+            queue, left, slots = [left[0]], left[1:], slots[:, 1:]
+        row = queue.pop()
+        equal = (slots == prints[row][:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+        near = (equal >= least) | (labels[left] == labels[row])
+        if near.any():
+            first[left[near]] = first[row]
+            queue += left[near].tolist()
+            left, slots = left[~near], slots[:, ~near]
+    return first
+
+
+def _link_blocks(members: DataFrame, prints: DataFrame, least: int) -> DataFrame:
+    """Links (a, b) between the fingerprints of every (family, block), as stars."""
+
+    def match(rows: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
+        node, label = rows["node"].to_numpy(), rows["label"].to_numpy()
+        slots = np.frombuffer(b"".join(rows["slots"].to_pylist()), np.uint8).reshape(-1, SLOTS)
+        first, sizes = np.arange(len(node)), np.diff(starts)
+        twos = starts[:-1][sizes == 2]
+        near = (slots[twos] == slots[twos + 1]).sum(axis=1) >= least
+        first[twos[near] + 1] = twos[near]
+        for a, n in zip(starts[:-1][sizes > 2].tolist(), sizes[sizes > 2].tolist()):
+            first[a : a + n] = a + alike(slots[a : a + n], label[a : a + n], least)
+        new = label != label[first]
+        return pa.record_batch([pa.array(node[first[new]]), pa.array(node[new])], names=["a", "b"])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: list[pa.RecordBatch] = []
+        for batch in batches:
+            rows = pa.Table.from_batches([*rest, batch])
+            family, block = rows["family"].to_numpy(), rows["block"].to_numpy()
+            starts = np.flatnonzero((family[1:] != family[:-1]) | (block[1:] != block[:-1])) + 1
+            if len(starts):
+                yield match(rows.slice(0, starts[-1]), np.concatenate([[0], starts]))
+                rows = rows.slice(starts[-1])
+            rest = rows.to_batches()
+        if rest:
+            rows = pa.Table.from_batches(rest)
+            yield match(rows, np.array([0, len(rows)]))
+
+    rows = members.join(prints.select("node", "slots"), "node").select("family", "block", "node", "label", "slots")
+    dealt = rows.repartition("family", "block").sortWithinPartitions("family", "block", "node")
+    return dealt.mapInArrow(read, "a long, b long")
+
+
+def near_copies(prints: DataFrame, least: float = 0.8, block: int = BLOCK) -> DataFrame:
+    """(id, copy_of) for rows (id, fingerprint) that are near copies of an earlier one.
+
+    Fingerprints are hexadecimal.  Two are near copies when at least the share ``least`` of their
+    slots is equal, and so are all that chains of near copies connect; ``copy_of`` is the smallest
+    id of these.  There is one band of slots more than slots may differ, so near copies always
+    agree on a whole band.  All distinct fingerprints that share a band are compared.
+    """
+    equal = math.ceil(round(least * SLOTS, 6))
+    bounds = np.linspace(0, SLOTS, min(SLOTS, SLOTS - equal + 1) + 1).astype(int).tolist()
+    node = F.xxhash64("fingerprint").alias("node")
+    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
+    distinct = stored(distinct.select(node, "first", F.unhex("fingerprint").alias("slots")), "distinct-fingerprints")
+    cuts = [F.xxhash64(F.lit(a), F.substring("slots", a + 1, z - a)) for a, z in zip(bounds, bounds[1:])]
+    bands = distinct.select("node", F.explode(F.array(*cuts)).alias("family"))
+    shared = stored(bands.groupBy("family").count().where("count > 1").select("family"), "fingerprint-bands")
+    members = stored(bands.join(shared, "family"), "band-members")
+    groups = linked_groups(members, lambda rows: _link_blocks(rows, distinct, equal), block)
+    named = distinct.select("node", "first").join(groups, "node", "left")
+    named = stored(named.withColumn("component", F.coalesce("component", "node")), "fingerprint-groups")
+    least_ids = named.groupBy("component").agg(F.min("first").alias("copy_of"))
+    copies = named.join(least_ids, "component").select("node", "copy_of")
+    return prints.select("id", node).join(copies, "node").where("copy_of < id").groupBy("id").agg(F.min("copy_of").alias("copy_of"))
 
 
 def _with_successors(docs: DataFrame) -> DataFrame:

@@ -218,3 +218,22 @@ def test_fingerprints_follow_edits(real_docs, odd_docs, no_docs):
         assert (r["id"], r["n_chars"], r["edited_sha256"]) == (doc_id, len(own), hashlib.sha256(edited.encode()).hexdigest())
     assert edit_fingerprint.compare_with_edits(odd_docs).count() == odd_docs.count()
     assert edit_fingerprint.compare_with_edits(no_docs).count() == 0
+
+
+def test_near_copies_match_brute_force(spark):
+    rng = np.random.default_rng(8)
+    base = rng.integers(1, 256, 128, dtype=np.uint8)
+    # Made-up fingerprints: a large group that keeps most slots of one base, and a pair with 25 unequal slots.
+    prints = np.where(rng.random((500, 128)) < 0.86, base, rng.integers(1, 256, (500, 128), dtype=np.uint8))
+    pair = np.repeat(rng.integers(1, 256, (1, 128), dtype=np.uint8), 2, axis=0)
+    pair[1, np.arange(25) * 5] ^= 255
+    prints = np.concatenate([prints, pair, prints[:3]])
+    label = np.arange(len(prints))
+    for i, own in enumerate(prints):
+        near = label[: i + 1][(prints[: i + 1] == own).sum(axis=1) >= 103]
+        label[np.isin(label, near)] = near.min()
+    want = {i: int(x) for i, x in enumerate(label) if x < i}
+    assert want[501] == 500 and len(want) > 100
+    docs = spark.createDataFrame([(i, x.tobytes().hex()) for i, x in enumerate(prints)], "id long, fingerprint string")
+    for block in (4096, 60):
+        assert {r["id"]: r["copy_of"] for r in edit_fingerprint.near_copies(docs, block=block).collect()} == want
