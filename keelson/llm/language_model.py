@@ -6,10 +6,10 @@ which a word's probability follows its discounted count; what the discount frees
 one slot of unknown words.  So the probabilities of all known words and the unknown slot sum to 1.
 
 Counts of words and of class pairs cover every training text and are taken by Spark.  Training is
-noise-contrastive estimation in numpy: tasks train on their share of the pairs, and their
-parameters are averaged after each round.  With one token of context the normaliser is a table,
-computed once by a matrix product.  Counts of rare words, whose number grows with the corpus, are
-joined to the texts that use them and never sent out whole.
+noise-contrastive estimation in numpy: every occurrence of a pair is dealt to one task, tasks train
+on all they got, and their parameters are averaged after each round.  With one token of context the
+normaliser is a table, computed once by a matrix product.  Counts of rare words, whose number grows
+with the corpus, are joined to the texts that use them and never sent out whole.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ SMOOTHING = 0.1
 DISCOUNT = 0.7
 #: Parameters are averaged in so many parts.
 PARTS = 16
+#: A task trains on about so many tokens at most.
+TRAINER_TOKENS = 20_000_000
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -92,7 +94,7 @@ class Model:
 
 
 def train_round(model: Model, before: np.ndarray, after: np.ndarray, n: np.ndarray, noise: np.ndarray, seed: int) -> Model:
-    """One pass of noise-contrastive estimation over pairs drawn by their counts.
+    """One pass of noise-contrastive estimation over all pairs, each weighted by its count ``n``.
 
     The noise words of a batch are shared by its pairs, so their scores are one matrix product.
     """
@@ -101,15 +103,15 @@ def train_round(model: Model, before: np.ndarray, after: np.ndarray, n: np.ndarr
     context, target, bias = model.context.copy(), model.target.copy(), model.bias.copy()
     squares = [np.full(len(bias), 1e-2, np.float32) for _ in range(2)]
     log_noise = np.log(noise * negatives).astype(np.float32)
-    drawn = np.searchsorted(np.cumsum(n), rng.random(len(n)) * n.sum(), "right").clip(0, len(n) - 1)
+    order = rng.permutation(len(n))
     heap = np.cumsum(noise)
-    for at in range(0, len(drawn), size):
-        pairs = drawn[at : at + size]
-        a, b = before[pairs], after[pairs]
+    for at in range(0, len(order), size):
+        pairs = order[at : at + size]
+        a, b, weight = before[pairs], after[pairs], n[pairs].astype(np.float32)
         wrong = np.searchsorted(heap, rng.random(negatives)).clip(0, len(noise) - 1)
         seen, fake, real = context[a], target[wrong], target[b]
-        own = 1 / (1 + np.exp(np.clip(np.einsum("ij,ij->i", seen, real) + bias[b] - log_noise[b], -30, 30)))
-        others = -1 / (1 + np.exp(-np.clip(seen @ fake.T + bias[wrong] - log_noise[wrong], -30, 30)))
+        own = weight / (1 + np.exp(np.clip(np.einsum("ij,ij->i", seen, real) + bias[b] - log_noise[b], -30, 30)))
+        others = -weight[:, None] / (1 + np.exp(-np.clip(seen @ fake.T + bias[wrong] - log_noise[wrong], -30, 30)))
         to_context = own[:, None] * real + others @ fake
         to_target = np.concatenate([own[:, None] * seen, others.T @ seen])
         rows = np.concatenate([b, wrong])
@@ -187,12 +189,21 @@ def _mean_parameters(table: pa.Table) -> pa.Table:
     return pa.table({"part": table["part"].slice(0, 1), "values": pa.array([(total / len(table)).tobytes()], pa.binary())})
 
 
+def deal_pairs(pairs: DataFrame, trainers: int) -> DataFrame:
+    """Deal the occurrences of every pair (pair, n) out evenly: (trainer, pair, n)."""
+    shares = pairs.select("pair", "n", F.least("n", F.lit(trainers)).alias("shares"))
+    dealt = shares.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("i"))
+    trainer = F.pmod(F.pmod(F.xxhash64("pair"), F.lit(trainers)) + F.col("i"), F.lit(trainers)).cast("int")
+    own = F.floor((F.col("n") - F.col("i") - 1) / F.col("shares")) + 1
+    return dealt.select(trainer.alias("trainer"), "pair", own.alias("n"))
+
+
 def fit_model(texts: DataFrame, vocabulary: Vocabulary, size: int = 24, rounds: int = 3, trainers: int = 12) -> Model:
-    """Train on the class pairs of all texts; ``trainers`` tasks train side by side."""
-    pairs = _count_pairs(texts, vocabulary)
-    pairs = stored(pairs.repartition(trainers, F.xxhash64("pair")), "language-model-pairs")
+    """Train on the class pairs of all texts; ``trainers`` tasks, or more for many tokens, train side by side."""
+    pairs = stored(_count_pairs(texts, vocabulary), "language-model-pairs")
     classes, rng = vocabulary.classes, np.random.default_rng(11)
     singles = pairs.groupBy((F.col("pair") % classes).alias("class")).agg(F.sum("n").alias("n")).toArrow()
+    trainers = max(trainers, -(-sum(singles["n"].to_pylist()) // TRAINER_TOKENS))
     noise = np.full(classes, 0.5)
     noise[singles["class"].to_numpy()] += singles["n"].to_numpy()
     noise /= noise.sum()
@@ -202,7 +213,7 @@ def fit_model(texts: DataFrame, vocabulary: Vocabulary, size: int = 24, rounds:
         held = texts.sparkSession.sparkContext.broadcast((model, noise))
 
         def train(batches: Iterator[pa.RecordBatch], turn: int = turn) -> Iterator[pa.RecordBatch]:
-            parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches if len(b)]
+            parts = [(b.column(1).to_numpy(), b.column(2).to_numpy()) for b in batches if len(b)]
             if parts:
                 code, n = (np.concatenate(x) for x in zip(*parts))
                 start, share = held.value
@@ -211,7 +222,8 @@ def fit_model(texts: DataFrame, vocabulary: Vocabulary, size: int = 24, rounds:
                 parts = [part.tobytes() for part in np.array_split(result.packed(), PARTS)]
                 yield pa.record_batch([pa.array(range(PARTS), pa.int64()), pa.array(parts, pa.binary())], names=["part", "values"])
 
-        trained = pairs.repartition(trainers, F.xxhash64("pair")).mapInArrow(train, "part long, values binary")
+        dealt = deal_pairs(pairs, trainers).repartitionById(trainers, "trainer")
+        trained = dealt.mapInArrow(train, "part long, values binary")
         sent = trained.groupBy("part").applyInArrow(_mean_parameters, "part long, values binary").toArrow().sort_by("part")
         if len(sent):
             flat = np.concatenate([np.frombuffer(x.as_py(), np.float32) for x in sent["values"]])

@@ -204,6 +204,19 @@ def test_base_scores_are_exact_and_the_model_is_normalised(odd_docs, no_docs):
     assert np.allclose(np.exp(chances).sum(axis=1), 1, atol=1e-5)
 
 
+def test_training_uses_every_occurrence(spark):
+    rng = np.random.default_rng(4)
+    model = language_model.Model(*(rng.normal(size=(500, 4)).astype(np.float32) for _ in range(2)), np.zeros(500, np.float32))
+    each, n = np.arange(500), np.where(np.arange(500) == 7, 100_000, 1)
+    trained = language_model.train_round(model, each, each[::-1], n, np.full(500, 1 / 500), 1)
+    assert (trained.context != model.context).any(axis=1).all()
+    pairs = spark.createDataFrame([(i, i * i + 1) for i in range(40)], "pair long, n long")
+    dealt = language_model.deal_pairs(pairs, 12)
+    assert {tuple(r) for r in dealt.groupBy("pair").agg(F.sum("n")).collect()} == {(i, i * i + 1) for i in range(40)}
+    spread = dealt.groupBy("pair").agg(F.max("n") - F.min("n"), F.count("*") - F.count_distinct("trainer")).collect()
+    assert all(r[1] <= 1 and r[2] == 0 for r in spread)
+
+
 def test_fingerprints_follow_edits(real_docs, odd_docs, no_docs):
     rng = random.Random(5)
     text = "".join(rng.choice("abcdefgh ") for _ in range(3000))
