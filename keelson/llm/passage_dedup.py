@@ -8,7 +8,9 @@ A shard builds a compressed FM-index of its fragments (the Burrows-Wheeler trans
 matrix) and finds, by backward search for all windows at once, the first document of each.
 
 An anchor with very many fragments, like one at the edge of a passage that a third of all
-documents quote, is split further: its fragments travel as single windows, sharded by content.
+documents quote, has its fragments cut into single windows.  Nearly every quoting document has its
+own such fragment but most of their windows are equal, so the first document of each distinct window
+is an aggregate by content, combined before the shuffle, and no task gathers a window's copies.
 """
 
 from __future__ import annotations
@@ -232,19 +234,24 @@ def _fragments(texts: DataFrame, anchors: np.ndarray) -> DataFrame:
 
 
 def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fragments of crowded anchors as single windows, routed by their content."""
-    for batch in batches:
+    """Fragments of crowded anchors as single windows, named by a digest of their words."""
+    for batch in _slices(batches):
         rows = []
         for fragment, doc, body in zip(*(c.to_pylist() for c in batch.columns)):
-            words = body.encode().split()
+            words = body.encode("utf-8", "surrogatepass").split()
             for shift in range(len(words) - WINDOW + 1):
-                window = b" ".join(words[shift : shift + WINDOW])
-                rows.append((fragment, shift, int.from_bytes(hashlib.blake2b(window, digest_size=7).digest()), doc, window.decode()))
-        columns = list(zip(*rows)) or [[]] * 5
-        kinds = [pa.int64()] * 4 + [pa.string()]
-        yield pa.record_batch(
-            [pa.array(c, t) for c, t in zip(columns, kinds)], names=["fragment", "shift", "route", "doc", "body"]
-        )
+                digest = hashlib.blake2b(b" ".join(words[shift : shift + WINDOW]), digest_size=8).digest()
+                rows.append((fragment, shift, int.from_bytes(digest, signed=True), doc))
+        columns = list(zip(*rows)) or [[]] * 4
+        yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["fragment", "shift", "window", "doc"])
+
+
+def _first_of_windows(fragments: DataFrame) -> DataFrame:
+    """(fragment, shift, firsts) for every window of fragments (fragment, doc, body)."""
+    single = stored(fragments.mapInArrow(_single_windows, "fragment long, shift long, window long, doc long"), "passage-windows")
+    firsts = single.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    shared = stored(firsts.where("first < last").select("window", "first"), "shared-windows")
+    return single.join(lookup(shared), "window", "left").select("fragment", "shift", F.array(F.coalesce("first", "doc")).alias("firsts"))
 
 
 def _search_shard(table: pa.Table) -> pa.Table:
@@ -266,12 +273,10 @@ def find_repeats(texts: DataFrame, shard_rows: int = 20_000, crowded: int = 5_00
     crowds = bodies.groupBy("anchor").count().where(F.col("count") > crowded).select("anchor", F.lit(True).alias("crowd"))
     marked = bodies.join(lookup(crowds), "anchor", "left")
     plain = marked.where("crowd is null").select("fragment", F.lit(0).cast("long").alias("shift"), F.col("anchor").alias("route"), "doc", "body")
-    single = marked.where("crowd").select("fragment", "doc", "body").mapInArrow(
-        _single_windows, "fragment long, shift long, route long, doc long, body string"
-    )
     shards = max(1, -(-bodies.count() // shard_rows))
-    routed = plain.unionByName(single).withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards)))
+    routed = plain.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards)))
     found = routed.groupBy("shard").applyInArrow(_search_shard, "fragment long, shift long, firsts array<long>")
+    found = found.union(_first_of_windows(marked.where("crowd").select("fragment", "doc", "body")))
     uses = rows.where("row_key is not null").select("fragment", "doc", "row_key", "place")
     earlier = F.aggregate(
         F.transform("firsts", lambda first, i: F.when(first < F.col("doc"), F.call_function("shiftleft", F.lit(1), i)).otherwise(0)),

@@ -138,6 +138,22 @@ def test_crowded_anchors_are_split_without_changing_the_result(real_docs, monkey
     assert {tuple(r) for r in remove_repeats(real_docs).collect()} == whole
 
 
+def test_no_task_gathers_the_copies_of_a_quoted_passage(spark, monkeypatch):
+    from keelson.llm import passage_dedup
+
+    search, find = passage_dedup._search_shard, passage_dedup.find_repeats
+
+    def search_few(table):
+        assert len(table) < 150, "a shard has a row for every quoting document"
+        return search(table)
+
+    monkeypatch.setattr(passage_dedup, "_search_shard", search_few)
+    monkeypatch.setattr(passage_dedup, "find_repeats", lambda texts: find(texts, shard_rows=10, crowded=5))
+    passage = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(i, f"a{i} b{i} {passage} c{i}") for i in range(200)], "doc_id long, text string")
+    assert {(r["id"], r["n_removed"]) for r in remove_repeats(docs).collect()} == {(i, 40 if i else 0) for i in range(200)}
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://a.example/x y", "same"), (5, None, "same"), (2, "u\r\nX: 1", None), (3, "v", ""), (None, "w", "é\r\n\r\nend")]
     place = new_work_dir(spark, "archive-test")
