@@ -16,12 +16,15 @@ from keelson.llm.packing import RANKS_FILE, pack
 
 #: A text whose language contains less than this share of its n-grams is no running text.
 LEAST_KNOWN = 0.1
+#: With fewer n-grams a single one would decide, so such a text is kept.
+LEAST_GRAMS = 10
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those that no learned language accounts for."""
     found = identify(docs, fit(docs))
-    kept = found.where((F.col("language.lang") != UNDETERMINED) & (F.col("language.known") >= LEAST_KNOWN))
+    accounted = (F.col("language.known") >= LEAST_KNOWN) | (F.col("language.grams") < LEAST_GRAMS)
+    kept = found.where((F.col("language.lang") != UNDETERMINED) & accounted)
     return kept.select(docs.columns)
 
 

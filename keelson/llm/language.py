@@ -37,9 +37,10 @@ def text_grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndar
     """Hashes of all n-grams, the text of each, and whether each text has a letter.
 
     Letters count in lower case and everything else as one kind of gap; an n-gram has at most one
-    gap in a row and starts with a letter or a gap before one.
+    gap in a row and starts with a letter or a gap before one.  Every text has a gap on both sides, so
+    its n-grams do not depend on the texts around it.
     """
-    low = [(text or "").lower() + " " * GRAM for text in texts]
+    low = [" " + (text or "").lower() + " " * GRAM for text in texts]
     points = np.frombuffer("".join(low).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     letters = _letter_table()[points]
     owner = np.repeat(np.arange(len(low)), [len(x) for x in low])
@@ -141,10 +142,10 @@ def fit(
 
 
 def identify(docs: DataFrame, model: LanguageFilter, text_column: str = "text") -> DataFrame:
-    """Add a struct column ``language``: lang, score and known of every row.
+    """Add a struct column ``language``: lang, score, known and grams of every row.
 
     ``score`` is the winner's part of all languages' hits, ``known`` the share of the text's
-    n-grams that the winner contains.  A null text or one without letters is ``und`` with score 0;
+    n-grams that the winner contains, ``grams`` their number.  A null text or one without letters is ``und`` with score 0;
     a text with letters but no known n-gram gets the most common language with score 0.  An input
     column named ``language`` is replaced.
     """
@@ -154,7 +155,7 @@ def identify(docs: DataFrame, model: LanguageFilter, text_column: str = "text")
         model = held.value
         for column in texts:
             parts = [column.slice(at, 500).to_pylist() for at in range(0, len(column), 500)]
-            langs, scores, known = [], [], []
+            langs, scores, known, counts = [], [], [], []
             for part in parts:
                 grams, owner, has_letter = text_grams(part)
                 has_letter = has_letter & bool(model.languages)
@@ -162,12 +163,14 @@ def identify(docs: DataFrame, model: LanguageFilter, text_column: str = "text")
                 best, most = hits.argmax(axis=1), hits.max(axis=1)
                 langs += [model.languages[i] if ok else UNDETERMINED for i, ok in zip(best, has_letter)]
                 scores.append(most / np.maximum(hits.sum(axis=1), 1e-9) * has_letter)
-                known.append(most / np.maximum(np.bincount(owner, minlength=len(part)), 1) * has_letter)
+                counts.append(np.bincount(owner, minlength=len(part)))
+                known.append(most / np.maximum(counts[-1], 1) * has_letter)
             values = [pa.array(langs, pa.string())]
             values += [pa.array(np.clip(np.concatenate(x or [np.empty(0)]), 0, 1)) for x in (scores, known)]
-            yield pa.StructArray.from_arrays(values, names=["lang", "score", "known"])
+            values.append(pa.array(np.concatenate(counts or [np.empty(0)]), pa.int64()))
+            yield pa.StructArray.from_arrays(values, names=["lang", "score", "known", "grams"])
 
-    predicted = F.arrow_udf(predict, "lang string, score double, known double", F.ArrowUDFType.SCALAR_ITER)
+    predicted = F.arrow_udf(predict, "lang string, score double, known double, grams long", F.ArrowUDFType.SCALAR_ITER)
     return docs.withColumn("language", predicted(F.col(text_column)))
 
 

@@ -180,6 +180,17 @@ def test_language_is_found_on_held_out_texts(real_docs, odd_docs, no_docs):
     assert language.identify(odd_docs, language.fit(no_docs)).where("language.lang <> 'und'").isEmpty()
 
 
+def test_short_texts_are_kept_whatever_stands_next_to_them(spark, real_docs):
+    from corpus_pipeline import keep_languages
+
+    alone, beside = (language.text_grams(texts) for texts in (["Re."], ["Re.", "next"]))
+    assert alone[0].tolist() == beside[0][beside[1] == 0].tolist()
+    short = spark.createDataFrame([(-1, "A."), (-2, "Re."), (-3, "12.")], "doc_id long, text string")
+    docs = real_docs.select("doc_id", "text", "lang").unionByName(short, allowMissingColumns=True)
+    kept = keep_languages(spark, docs, "").where("doc_id < 0").collect()
+    assert {r["doc_id"] for r in kept} == {-1, -2}
+
+
 def test_grammar_weighs_clauses():
     grammar = toxicity.Grammar({"idiot": 2.0})
     weight = lambda text: sum(grammar.clause_weights(text))
