@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 18
 
@@ -66,6 +67,18 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def text_blocks(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches with at most so many bytes of text in a column, or a single longer one."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < len(batch):
+            before = ends[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Position of the first byte of every word; a word never runs on into the next text."""
     word = ~_SPACE[data]
