@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.common import lookup, stored
@@ -39,7 +39,9 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
 
 
-def linked_groups(members: DataFrame, link: Callable[[DataFrame], DataFrame], block: int) -> DataFrame:
+def linked_groups(
+    members: DataFrame, link: Callable[[DataFrame], DataFrame], block: int, weight: Column | None = None
+) -> DataFrame:
     """(node, component) of all links between members of one family.
 
     ``members`` is stored and has node, family and what else ``link`` needs; a node may be in
@@ -48,9 +50,10 @@ def linked_groups(members: DataFrame, link: Callable[[DataFrame], DataFrame], bl
 
     A family of more than ``block`` members is dealt out in blocks that share some of them.  Those
     that then lie outside its largest component are compared with every block, so no link is lost.
+    ``weight`` counts a member as more than one, where members differ much in size.
     """
-    columns = members.columns
-    sizes = stored(members.groupBy("family").agg(F.ceil(F.count("*") / block).alias("blocks")), "family-blocks")
+    columns, weight = members.columns, F.lit(1) if weight is None else weight
+    sizes = stored(members.groupBy("family").agg(F.ceil(F.sum(weight) / block).alias("blocks")), "family-blocks")
     placed = members.join(lookup(sizes), "family").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
     pivot = F.pmod(F.xxhash64("node", F.lit(7)), F.col("blocks") * block) < PIVOTS
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
@@ -66,7 +69,7 @@ def linked_groups(members: DataFrame, link: Callable[[DataFrame], DataFrame], bl
     counts = found.groupBy("family", "label").count()
     main = counts.groupBy("family").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
     outside = found.join(lookup(stored(main, "main-groups")), "family").withColumn("out", F.col("label") != F.col("main"))
-    parts = outside.groupBy("family").agg(F.ceil(F.sum(F.col("out").cast("long")) / block).alias("parts"))
+    parts = outside.groupBy("family").agg(F.ceil(F.sum(F.col("out").cast("long") * weight) / block).alias("parts"))
     outside = outside.join(lookup(stored(parts, "outside-parts")), "family").where("parts > 0")
     part = F.pmod(F.xxhash64("node", F.lit(9)), "parts")
     all_parts = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
