@@ -58,6 +58,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def settle(df: DataFrame, label: str) -> DataFrame:
+    """Cut lineage by writing a result once and reading it back; for loops that build on their own results.
+
+    A checkpoint keeps what the optimizer derived about its rows.  Over many rounds of joins with
+    earlier results these facts multiply until planning takes longer than the work.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Store:
     """A folder of Parquet tables.  Each write goes to a new sub-folder; nothing is overwritten."""
 

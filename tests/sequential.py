@@ -210,3 +210,55 @@ def apply_device_changes(folder):
                 audit.append((c["change_id"], dev, name, msg))
     devices = sorted((d, r["chip_id"], r["device_name"], r["device_type"], r["powered_by"], r["account_id"], r["description"]) for d, r in state.items())
     return devices, sorted(audit)
+
+
+def apply_account_changes(accounts, devices, changes):
+    """Apply account changes one at a time to rows; returns (accounts, devices, refused change ids)."""
+    held = {a["account_id"]: dict(a) for a in accounts}
+    owned = {}
+    for d in devices:
+        owned.setdefault(d["account_id"], []).append(dict(d))
+    emails = {}
+    for a in accounts:
+        emails[a["email"]] = emails.get(a["email"], 0) + 1
+    refused = []
+    limits = ("devices_limit", "users_count_limit")
+    for c in sorted(once(changes, "change_id"), key=lambda c: (c["change_ts"], c["change_id"])):
+        op, at, new, sc = c["op"], c["account_id"], c["new_account_id"], c["set_columns"] or []
+        beyond = any(k in sc and c[k] is not None and not 0 <= c[k] <= 255 for k in limits)
+        if op == "insert":
+            email = c["email"] if "email" in sc else None
+            ok = at is not None and at not in held and email is not None and len(email) <= 100 and not emails.get(email) and not beyond
+            if ok:
+                held[at] = {"account_id": at, "email": email, "create_date": c["change_ts"].date(), "last_login_date": None, "creator_id": None}
+                held[at].update({k: c[k] if k in sc else 5 for k in limits})
+                emails[email] = 1
+        elif op == "update":
+            ok = at in held and not beyond and not {"account_id", "email"} & set(sc)
+            if ok:
+                held[at].update({k: c[k] for k in limits if k in sc})
+        elif op == "delete":
+            ok = at in held
+            if ok:
+                emails[held.pop(at)["email"]] -= 1
+                owned.pop(at, None)
+        elif op == "rekey":
+            ok = at in held and new is not None and new not in held
+            if ok:
+                held[new] = held.pop(at) | {"account_id": new}
+                moved = [d | {"account_id": new} for d in owned.pop(at, [])]
+                owned[new] = owned.get(new, []) + moved
+        else:
+            ok = False
+        if not ok:
+            refused.append(c["change_id"])
+    return list(held.values()), [d for rows in owned.values() for d in rows], sorted(refused)
+
+
+def account_rows(accounts, devices):
+    """Accounts as the change feed's report lists them."""
+    counts = {}
+    for d in devices:
+        counts[d["account_id"]] = counts.get(d["account_id"], 0) + 1
+    fields = ("account_id", "email", "devices_limit", "users_count_limit", "create_date")
+    return sorted((tuple(a[k] for k in fields) + (counts.get(a["account_id"], 0),) for a in accounts), key=repr)
