@@ -395,11 +395,10 @@ def device_name_lookup(
 DEVICE_NAME_LOOKUP_SQL = "SELECT device_id, device_type, powered_by FROM devices WHERE device_name = 'Device'"
 
 
-def account_migration(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Copy accounts into the strict schema under fresh consecutive keys; return old-to-new ids."""
-    t = Tables(spark, folder)
-    members = t.members.select(F.col("member_id").alias("_creator")).distinct()
-    rows = t.accounts.join(members, F.col("creator_id") == F.col("_creator"), "left")
+def migrated_accounts(accounts: DataFrame, members: DataFrame) -> DataFrame:
+    """Accounts judged against the stricter schema: ``reason``, or consecutive ``new_account_id``."""
+    members = members.select(F.col("member_id").alias("_creator")).distinct()
+    rows = accounts.join(members, F.col("creator_id") == F.col("_creator"), "left")
     static = fx.first_failing(
         [
             ("email", F.col("email").isNull() | fx.is_true(fx.longer_than("email", fx.EMAIL_LENGTH))),
@@ -416,7 +415,7 @@ def account_migration(spark: SparkSession, folder: str, out_dir: str | None = No
     accepted = consecutive_ids(valid.where("_first"), ["account_id"], "new_account_id").select(
         "account_id", "new_account_id"
     )
-    decided = (
+    return (
         judged.join(valid.select("account_id", "_first"), "account_id", "left")
         .join(accepted, "account_id", "left")
         .withColumn(
@@ -424,6 +423,12 @@ def account_migration(spark: SparkSession, folder: str, out_dir: str | None = No
             F.when(F.col("reason").isNotNull(), F.col("reason")).when(~F.col("_first"), F.lit("duplicate_email")),
         )
     )
+
+
+def account_migration(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Copy accounts into the strict schema under fresh consecutive keys; return old-to-new ids."""
+    t = Tables(spark, folder)
+    decided = migrated_accounts(t.accounts, t.members)
     mapping = decided.select(
         F.col("account_id").alias("old_account_id"),
         "new_account_id",
