@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from keelson.functions.scalar import is_named
 from keelson.operators import relational as rel
+from keelson.operators.scan import prepare_scan, scan_before
+from keelson.plans.common import output_store
 from keelson.sources.tables import Tables
 
 FLEET_EMAIL = "fleet.ops@svc.homenet-zq.com"
@@ -322,3 +324,67 @@ SELECT a.account_id, a.users_count_limit, COALESCE(c.n, 0) AS member_count
 FROM accounts a LEFT JOIN c ON c.account_id = a.account_id
 WHERE a.users_count_limit IS NOT NULL AND COALESCE(c.n, 0) >= a.users_count_limit
 """
+
+
+def group_priority_report(spark: SparkSession, folder: str, chunked: bool | None = None) -> DataFrame:
+    """Each account's device groups numbered by priority, with the number of devices in each.
+
+    Null priorities come last and groups without an account form one list.  A list too long for one
+    task is numbered in chunks (``chunked`` forces this).
+    """
+    t = Tables(spark, folder)
+    links = t.group_devices.distinct().join(t.devices.select("device_id"), "device_id", "left_semi")
+    groups = rel.child_counts(t.device_groups, links, "group_id", "device_count")
+    # A null is no join key, so the list of groups without an account gets one of its own.
+    keyed = groups.withColumns(
+        {"_none": F.col("account_id").isNull(), "_owner": F.coalesce("account_id", F.lit(0)), "_unset": F.col("priority").isNull()}
+    )
+    order = ["_unset", "priority", "group_id"]
+    keyed = prepare_scan(keyed, ["_none", "_owner"], order, chunked=chunked)
+    placed = scan_before(keyed, ["_none", "_owner"], order, F.lit(1), "_before", how="sum")
+    return placed.select("account_id", (F.col("_before") + 1).alias("position"), "group_id", "group_name", "priority", "device_count")
+
+
+GROUP_PRIORITY_REPORT_SQL = """
+SELECT account_id, ROW_NUMBER() OVER (PARTITION BY account_id ORDER BY priority NULLS LAST, group_id) AS position,
+  group_id, group_name, priority, (SELECT COUNT(DISTINCT l.device_id) FROM group_devices l
+    WHERE l.group_id = g.group_id AND l.device_id IN (SELECT device_id FROM devices)) AS device_count
+FROM device_groups g
+"""
+
+
+def member_access_audit(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """What each member reaches through their accounts, and favourites on devices beyond that.
+
+    Devices are counted per account before accounts are joined to members, so an account with many
+    of both is never multiplied out.  Writes each unreachable favourite.
+    """
+    t = Tables(spark, folder)
+    uses = t.account_members.distinct().join(t.members.select("member_id"), "member_id", "left_semi")
+    owned = rel.child_counts(t.accounts.select("account_id"), t.devices, "account_id", "_devices")
+    reach = uses.join(owned, "account_id").groupBy("member_id").agg(
+        F.count("*").alias("account_count"), F.sum("_devices").alias("device_count")
+    )
+    stored_uses = uses.join(t.accounts.select("account_id"), "account_id", "left_semi").withColumn("_reached", F.lit(True))
+    liked = t.favourites.distinct().join(t.devices.select("device_id", "account_id"), "device_id")
+    liked = liked.join(stored_uses, ["member_id", "account_id"], "left").withColumn("_reached", F.col("_reached").isNotNull())
+    liked = liked.join(t.members.select("member_id"), "member_id", "left_semi").select("member_id", "device_id", "_reached")
+    liked = output_store(spark, "member-access", out_dir).write(liked.withColumnRenamed("_reached", "reached"), "favourite_access")
+    counts = liked.groupBy("member_id").agg(
+        F.count("*").alias("favourite_count"), F.count_if(~F.col("reached")).alias("unreachable_count")
+    )
+    found = t.members.select("member_id").join(reach, "member_id", "left").join(counts, "member_id", "left")
+    return found.fillna(0)
+
+
+MEMBER_ACCESS_AUDIT_SQL = """
+WITH u AS (SELECT DISTINCT member_id, account_id FROM account_members WHERE account_id IN (SELECT account_id FROM accounts)),
+r AS (SELECT member_id, COUNT(*) AS a, SUM(COALESCE(n, 0)) AS d FROM u
+  LEFT JOIN (SELECT account_id, COUNT(*) AS n FROM devices GROUP BY account_id) c USING (account_id) GROUP BY member_id),
+f AS (SELECT member_id, COUNT(*) AS f, COUNT(*) FILTER (WHERE u.account_id IS NULL) AS x
+  FROM (SELECT DISTINCT member_id, device_id FROM favourites) JOIN devices USING (device_id)
+  LEFT JOIN u USING (member_id, account_id) GROUP BY member_id)
+SELECT member_id, COALESCE(a, 0) AS account_count, CAST(COALESCE(d, 0) AS BIGINT) AS device_count,
+  COALESCE(f, 0) AS favourite_count, COALESCE(x, 0) AS unreachable_count
+FROM members LEFT JOIN r USING (member_id) LEFT JOIN f USING (member_id)
+"""

@@ -1,7 +1,8 @@
 import pytest
-from oracle import assert_same, duck
+from oracle import assert_same, duck, rows_of_spark
 
 from keelson.plans import reads
+from keelson.sources.tables import read_table
 
 CASES = [
     (reads.devices_per_account, reads.DEVICES_PER_ACCOUNT_SQL),
@@ -24,6 +25,8 @@ CASES = [
     (reads.shard_type_mix, reads.SHARD_TYPE_MIX_SQL),
     (reads.checked_device_counts, reads.CHECKED_DEVICE_COUNTS_SQL),
     (reads.accounts_over_member_limit, reads.ACCOUNTS_OVER_MEMBER_LIMIT_SQL),
+    (reads.group_priority_report, reads.GROUP_PRIORITY_REPORT_SQL),
+    (reads.member_access_audit, reads.MEMBER_ACCESS_AUDIT_SQL),
 ]
 
 
@@ -39,3 +42,13 @@ def test_report_positions_are_consecutive(spark, sf01):
     assert [r.position for r in rows] == list(range(1, len(rows) + 1))
     keys = [(r.device_count, r.account_id) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_long_group_lists_are_numbered_in_chunks(spark, odd_dir):
+    assert_same(reads.group_priority_report(spark, odd_dir, chunked=True), duck(odd_dir), reads.GROUP_PRIORITY_REPORT_SQL)
+
+
+def test_favourites_out_of_reach_are_listed(spark, odd_dir, tmp_path):
+    counts = reads.member_access_audit(spark, odd_dir, str(tmp_path)).where("unreachable_count > 0")
+    listed = read_table(spark, str(tmp_path), "favourite_access").where("not reached").groupBy("member_id").count()
+    assert rows_of_spark(counts.select("member_id", "unreachable_count")) == rows_of_spark(listed) != []

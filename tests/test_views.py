@@ -1,9 +1,13 @@
+import datetime as dt
+import random
+
 import pytest
 import sequential as seq
 from oracle import assert_same, duck, rows_of_spark
 from pyspark.sql import functions as F
 
 from keelson.plans import keys, shards, views
+from keelson.sources.tables import read_table
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
@@ -38,8 +42,9 @@ def test_route_matches_row_by_row(spark, data_root, which):
         (views.view_rename_devices, views.VIEW_RENAME_DEVICES_SQL),
         (keys.identity_keys, keys.IDENTITY_KEYS_SQL),
         (keys.sequence_keys_by_day, keys.SEQUENCE_KEYS_BY_DAY_SQL),
+        (keys.sequence_keyed_load, keys.SEQUENCE_KEYED_LOAD_SQL),
     ],
-    ids=["view_delete_devices", "view_rename_devices", "identity_keys", "sequence_keys_by_day"],
+    ids=["view_delete_devices", "view_rename_devices", "identity_keys", "sequence_keys_by_day", "sequence_keyed_load"],
 )
 def test_view_job_matches_sql(spark, data_root, which, job, sql):
     folder = f"{data_root}/{which}"
@@ -79,3 +84,66 @@ def test_refused_view_updates_write_nothing(spark, sf01, tmp_path):
         with pytest.raises(ValueError, match=reason):
             views.view_update_devices(spark, sf01, {c: F.lit(None) for c in assigned}, out_dir=str(out))
     assert not out.exists()
+
+
+def test_cutting_a_sequence_load_into_runs_changes_nothing(spark, tmp_path):
+    """Made-up rows: kept ids that drawn values run into, before and after they are drawn."""
+    rng, start = random.Random(4), dt.datetime(2025, 1, 1)
+    when = lambda: start + dt.timedelta(hours=rng.randrange(240))
+    requests = [(i, when()) for i in range(60)]
+    changes = [(i, when(), rng.choice(["insert", "insert", "INSERT"]), rng.randrange(90)) for i in range(60)]
+    folder = str(tmp_path / "tables")
+    spark.createDataFrame(requests, "request_id long, received_ts timestamp_ntz").write.parquet(f"{folder}/device_requests.parquet")
+    spark.createDataFrame(changes, "change_id long, change_ts timestamp_ntz, op string, device_id long").write.parquet(
+        f"{folder}/device_changes.parquet"
+    )
+    rows = [(ts, "request", i, None) for i, ts in requests] + [(ts, "change", i, d) for i, ts, op, d in changes if op == "insert"]
+    held, counter, want = set(), 0, []
+    for _, source, i, device in sorted(rows, key=lambda r: r[:3]):
+        if source == "request":
+            device = counter = counter + 1
+        want.append((source, i, device, "refused" if device in held else "loaded"))
+        held.add(device)
+    assert {r[3] for r in want} == {"loaded", "refused"}
+    assert rows_of_spark(keys.sequence_keyed_load(spark, folder)) == sorted(want, key=repr)
+    for until in (dt.date(2025, 1, 2), dt.date(2025, 1, 2), dt.date(2025, 1, 7), None):
+        ledger = keys.run_sequence_load(spark, folder, str(tmp_path / "runs"), until)
+    assert ledger.latest_batch() == 3 and rows_of_spark(ledger.read_parts("rows", 0, 3)) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_view_session_matches_statement_by_statement(spark, data_root, which, tmp_path):
+    folder, update = f"{data_root}/{which}", views.ViewStatement
+    statements = [
+        *views.VIEW_STATEMENTS[:3],
+        update("description = 'Broken'", {"description": "mended"}),
+        update("device_name = 'alice' and email like '%.ru'", {"device_name": None}),
+        update("device_name is null and device_type = 1"),
+        update("device_name = 'alice'", {"chip_id": "X", "email": "e"}),
+        *views.VIEW_STATEMENTS[3:],
+    ]
+    email = {a["account_id"]: a["email"] for a in seq.table(folder, "accounts")}
+    devices, want = seq.table(folder, "devices"), []
+    ru = lambda d: (email[d["account_id"]] or "").endswith(".ru")
+    matches = {
+        3: lambda d: d["device_type"] == 1,
+        4: lambda d: d["description"] == "Broken",
+        5: lambda d: d["device_name"] == "alice" and ru(d),
+        6: lambda d: d["device_name"] is None and d["device_type"] == 1,
+        8: lambda d: d["device_name"] == "alice",
+    }
+    for number, statement in enumerate(statements, 1):
+        if number not in matches:
+            want.append((number, "refused", "parameters" if number == 2 else "email", 0))
+            continue
+        chips = {d["chip_id"] for d in devices if d["account_id"] in email and matches[number](d)} - {None}
+        hit = [d for d in devices if d["chip_id"] in chips]
+        want.append((number, "applied", None, len(hit)))
+        for d in hit:
+            d.update(statement.assigned)
+        if not statement.assigned:
+            devices = [d for d in devices if d["chip_id"] not in chips]
+    got = views.view_write_session(spark, folder, statements, str(tmp_path / "out"))
+    assert [tuple(r) for r in got.orderBy("statement").collect()] == want
+    left = read_table(spark, str(tmp_path / "out"), "devices").select("device_id", "device_name", "description")
+    assert rows_of_spark(left) == sorted(((d["device_id"], d["device_name"], d["description"]) for d in devices), key=repr)
