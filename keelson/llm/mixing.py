@@ -25,7 +25,7 @@ BINS = 4096
 LAST = 4
 #: Tasks for tables with a row per source, which need no more however many tasks read the documents.
 FEW = 8
-_SIZE, _SOURCE = "_mix_size", "_mix_source"
+_SIZE, _SOURCE, _LIMITS = "_mix_size", "_mix_source", "_mix_limits"
 
 
 def target_words(sources: DataFrame, weights: int, most: float) -> DataFrame:
@@ -78,7 +78,8 @@ def solve_multipliers(histogram: DataFrame, sources: DataFrame, most: float, til
             .join(lookup(sums, within=sources), "rank")
             .select(
                 *sources.columns,
-                F.when(done, F.col("multiplier")).when(inside, newton).otherwise((low + high) / 2).alias("multiplier"),
+                # Sums of fractions depend on their order in the last digits, which reruns must not see.
+                F.round(F.when(done, F.col("multiplier")).when(inside, newton).otherwise((low + high) / 2), 9).alias("multiplier"),
                 F.when(done, F.col("low")).otherwise(low).alias("low"),
                 F.when(done, F.col("high")).otherwise(high).alias("high"),
                 (~done & (high - low > 1e-9)).alias("open"),
@@ -132,20 +133,22 @@ def mix(
     place = F.col("chance") / (F.col("chance") + part)
     placed = ranked.join(lookup(solved), "rank").select("rank", "size", "chance", rate.alias("rate"), place.alias("place"))
     limits = solved.join(_thresholds(placed, solved, most), "rank", "left").select(
-        F.col(_SOURCE).alias("_s"), "words", "target", "mean", "multiplier", "last", F.coalesce("threshold", F.lit(0.0)).alias("threshold")
+        F.col(_SOURCE).alias("_mix_key"),
+        F.struct("words", "target", "mean", "multiplier", "last", F.coalesce("threshold", F.lit(0.0)).alias("threshold")).alias(_LIMITS),
     )
     limits = stored(limits, "mix-limits")
     full = docs.drop("mix").withColumns({_SIZE: size, _SOURCE: F.col(source_column).cast("string")})
-    own_rate = _rate(F.col("l.multiplier"), _leaning(F.col(_SIZE), F.col("l.mean"), tilt), most)
+    limit = lambda name: F.col(f"{_LIMITS}.{name}")
+    own_rate = _rate(limit("multiplier"), _leaning(F.col(_SIZE), limit("mean"), tilt), most)
     own_place = chance / (chance + own_rate - F.floor(own_rate))
-    one_more = (own_place < F.col("l.threshold")) | F.coalesce(F.array_contains("l.last", chance), F.lit(False))
+    one_more = (own_place < limit("threshold")) | F.coalesce(F.array_contains(limit("last"), chance), F.lit(False))
     copies = F.floor(own_rate) + one_more.cast("long")
-    return full.join(lookup(limits).alias("l"), F.col(_SOURCE).eqNullSafe(F.col("l._s"))).select(
+    return full.join(lookup(limits), F.col(_SOURCE).eqNullSafe(F.col("_mix_key"))).select(
         *[F.col(f"`{c}`") for c in docs.columns if c != "mix"],
         F.struct(
             F.col(_SIZE).alias("size"),
-            F.col("l.words").alias("source_size"),
-            F.col("l.target").alias("target"),
+            limit("words").alias("source_size"),
+            limit("target").alias("target"),
             own_rate.alias("rate"),
             F.least(copies, F.lit(int(most))).cast("long").alias("copies"),
         ).alias("mix"),
