@@ -113,11 +113,12 @@ def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(words, pa.string()), pa.array(labels, pa.int64())], names=["word", "toxic"])
 
 
-def learn_insults(labelled: DataFrame, least_weight: float = 1.5, most_words: int = 20_000) -> dict[str, float]:
+def learn_insults(labelled: DataFrame, least_weight: float = 1.5) -> dict[str, float]:
     """Words and stems that toxic texts have much more often, with a cautious log-odds weight.
 
     The weight is the lower end of the log-odds' confidence interval; a word must be in half a
-    percent of the toxic texts and in three at least.  The ``most_words`` heaviest are kept.
+    percent of the toxic texts and in three at least, so there are at most 200 times as many as
+    such a text has on average.
     """
     classes = {r["toxic"]: r["n"] for r in labelled.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     toxic, clean = classes.get(1, 0), classes.get(0, 0)
@@ -130,8 +131,7 @@ def learn_insults(labelled: DataFrame, least_weight: float = 1.5, most_words: in
         counted.where(F.col("yes") >= max(3, toxic / 200))
         .withColumn("weight", weight)
         .where(F.col("weight") >= least_weight)
-        .orderBy(F.desc("weight"), "word")
-        .limit(most_words)
+        .select("word", "weight")
     )
     return {r["word"]: r["weight"] for r in rows.collect()}
 
@@ -180,6 +180,7 @@ def fit(
     """Learn from at most ``fit_rows`` labelled rows, chosen by a hash of their ids.
 
     Two thirds teach the words; the rest, unseen by them, teaches the step to a probability.
+    Without usable labels there are no words, and every text gets the same score of 0.27.
     """
     place = F.xxhash64(F.col(id_column), F.lit(5))
     chosen = (
@@ -195,6 +196,8 @@ def fit(
     )
     insults = learn_insults(labelled.where("part > 0").select("text", "toxic"))
     rest = score(labelled.where("part = 0"), insults, None).select("toxic", "toxicity.total", "toxicity.heaviest").toArrow()
+    if not len(rest):
+        return insults, np.array([0.0, 0.0, -1.0])
     x = np.column_stack([rest["total"].to_numpy(), rest["heaviest"].to_numpy()])
     return insults, fit_logistic(x, rest["toxic"].to_numpy().astype(float))
 
