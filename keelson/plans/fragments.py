@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions import scalar as fx
 from keelson.operators import constraints as con
-from keelson.operators.fragments import presence, reassemble
+from keelson.operators.fragments import presence, reassemble, write_bucketed
 from keelson.operators.keys import first_in_group
 from keelson.plans.common import CHANGE_ORDER, device_inserts, output_store
 from keelson.sources.store import commit_tables, materialize
@@ -38,6 +38,26 @@ def reassemble_fragments(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def store_fragments(spark: SparkSession, folder: str, prefix: str, buckets: int, out_dir: str | None = None) -> tuple[str, str]:
+    """Keep both fragments as catalog tables bucketed and sorted on the device id; returns their names.
+
+    Writing them costs one shuffle each; every later reassembly reads matching buckets side by side.
+    """
+    t = Tables(spark, folder)
+    store = output_store(spark, "stored-fragments", out_dir)
+    names = f"{prefix}_info", f"{prefix}_params"
+    for name, fragment in zip(names, (t.device_info, t.device_params)):
+        write_bucketed(fragment.repartition(buckets, "device_id"), name, "device_id", buckets, store.path(name))
+    return names
+
+
+def reassemble_stored(spark: SparkSession, info: str, params: str) -> DataFrame:
+    """Whole device rows from two fragments that ``store_fragments`` keeps, without a shuffle."""
+    return reassemble(spark.table(info), spark.table(params)).select(
+        "device_id", "device_name", "description", "chip_id", "device_type", "powered_by"
+    )
+
+
 REASSEMBLE_FRAGMENTS_SQL = """
 SELECT i.device_id, i.device_name, i.description, p.chip_id, p.device_type, p.powered_by
 FROM device_info i JOIN device_params p ON p.device_id = i.device_id

@@ -42,3 +42,18 @@ def test_emptied_shard_stays_empty(spark, tmp_path):
     remaining = sh.write_shards(store, "v2", shards.where("account_id <> 1"))
     assert remaining.where("shard = 'ru'").count() == 0
     assert remaining.count() == 1
+
+
+def test_stored_fragments_join_without_a_shuffle(spark, sf01, tmp_path):
+    names = fr.store_fragments(spark, sf01, "second_store", 4, str(tmp_path))
+    # As for tables too large to be sent whole to every executor.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        whole = fr.reassemble_stored(spark, *names)
+        plan = whole._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert_same(whole, duck(sf01), fr.REASSEMBLE_FRAGMENTS_SQL)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        for name in names:
+            spark.sql(f"DROP TABLE {name}")
