@@ -265,11 +265,11 @@ def _search_shard(table: pa.Table) -> pa.Table:
 
 def find_repeats(texts: DataFrame, shard_rows: int = 20_000, crowded: int = 5_000) -> DataFrame:
     """Per row_key the windows that start in an earlier document: pairs of place and a bit mask."""
-    rows = stored(_fragments(texts, shared_anchor_filter(texts)), "passage-fragments")
+    rows = stored(_fragments(texts, shared_anchor_filter(texts)), "passage-fragments", "zstd")
     bodies = rows.where("body is not null").groupBy("fragment").agg(
         F.min("doc").alias("doc"), F.min("anchor").alias("anchor"), F.min("body").alias("body")
     )
-    bodies = stored(bodies, "passage-bodies")
+    bodies = stored(bodies, "passage-bodies", "zstd")
     crowds = bodies.groupBy("anchor").count().where(F.col("count") > crowded).select("anchor", F.lit(True).alias("crowd"))
     marked = bodies.join(lookup(crowds), "anchor", "left")
     plain = marked.where("crowd is null").select("fragment", F.lit(0).cast("long").alias("shift"), F.col("anchor").alias("route"), "doc", "body")
