@@ -22,10 +22,11 @@ LEAST_GRAMS = 10
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those that no learned language accounts for."""
-    found = identify(docs, fit(docs))
+    own = docs.withColumnRenamed("language", "_language")
+    found = identify(own, fit(own))
     accounted = (F.col("language.known") >= LEAST_KNOWN) | (F.col("language.grams") < LEAST_GRAMS)
     kept = found.where((F.col("language.lang") != UNDETERMINED) & accounted)
-    return kept.select(docs.columns)
+    return kept.select(own.columns).withColumnRenamed("_language", "language")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
