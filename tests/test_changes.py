@@ -22,3 +22,11 @@ def test_snapshot_diff_labels(spark):
     assert got == [(2, "changed"), (4, "inserted")]
     got = sorted(tuple(r) for r in changes.snapshot_diff(after, before, "k").collect())
     assert got == [(2, "changed"), (4, "deleted")]
+
+
+def test_snapshot_diff_job_labels_what_the_feed_changed(spark, odd_dir):
+    before = {d["device_id"]: tuple(d[c] for c in seq.DEVICE_FIELDS) for d in seq.table(odd_dir, "devices")}
+    after = {d[0]: d[1:] for d in seq.apply_device_changes(odd_dir)[0]}
+    want = {i: "inserted" for i in after.keys() - before.keys()} | {i: "deleted" for i in before.keys() - after.keys()}
+    want |= {i: "changed" for i in after.keys() & before.keys() if after[i] != before[i]}
+    assert {r["device_id"]: r["change"] for r in changes.device_snapshot_diff(spark, odd_dir).collect()} == want

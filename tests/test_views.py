@@ -51,6 +51,13 @@ def test_view_job_matches_sql(spark, data_root, which, job, sql):
     assert_same(job(spark, folder), duck(folder), sql)
 
 
+def test_last_identity_is_the_last_key_of_the_load(spark, odd_dir):
+    accepted = [r for r in seq.view_insert_rows(odd_dir) if r[1] == "accepted"]
+    stored = max(a["account_id"] for a in seq.table(odd_dir, "accounts"))
+    want = {"accounts": max([stored, *(r[3] for r in accepted)]), "devices": max(r[4] for r in accepted)}
+    assert dict(tuple(r) for r in views.last_identity(spark, odd_dir).collect()) == want
+
+
 def test_guid_keys_are_v4_unique_and_stable(spark, sf01):
     import re
 
