@@ -4,6 +4,7 @@ columns, and no job runs Python row by row."""
 from pyspark.sql import functions as F
 
 from keelson.plans import checks, reads, shards
+from keelson.sources.store import Store
 
 
 def _plan(df) -> str:
@@ -17,7 +18,8 @@ def test_type_and_power_filters_reach_the_scan(spark, sf01):
 
 
 def test_shard_filter_prunes_the_other_shard(spark, sf01, tmp_path):
-    view = shards.sharded_account_view(spark, sf01, str(tmp_path / "shards"))
+    written = shards.write_shards(Store(spark, str(tmp_path)), "shards", shards.stored_shards(spark, sf01))
+    view = shards.sharded_account_view(spark, sf01, written)
     plan = _plan(view.where(F.col("shard") == "ru"))
     assert "PartitionFilters: [isnotnull(shard" in plan and "(shard#" in plan
     assert view.where(F.col("shard") == "ru").where(~F.col("email").endswith(".ru")).count() == 0
