@@ -125,7 +125,7 @@ def _stays(events: DataFrame, refused: DataFrame, chunked: bool) -> DataFrame:
     return scan_before(rows, ["id"], ORDER, F.when(ends, F.struct("role", *ORDER)), "_end", reverse=True)
 
 
-def _last_stays(stays: DataFrame) -> DataFrame:
+def last_stays(stays: DataFrame) -> DataFrame:
     """Each beginning row with the id of its account's last stay and the event that ended it, if any."""
     begun = stays.where("_begins")
     following = F.struct(F.lit(True).alias("_is_change"), F.col("_end.change_id").alias("n"))
@@ -147,7 +147,7 @@ def _refusals(stays: DataFrame, inserts: DataFrame, shared: bool, chunked: bool)
     # An email is held from its account's first stay until a delete ends the last one.  At one
     # moment an end comes first and a beginning last, so no insert meets its own email.
     emails = inserts.select("email").distinct()
-    owners = _last_stays(stays).where("role in ('stored', 'insert')").join(emails, "email", "left_semi")
+    owners = last_stays(stays).where("role in ('stored', 'insert')").join(emails, "email", "left_semi")
     change = lambda kind, held: [F.lit(kind).alias("_kind"), F.lit(held).alias("_change")]
     begun = owners.select("email", *ORDER, *change(2, 1))
     gone = owners.where("_last_end.role = 'delete'").select("email", *[F.col(f"_last_end.{c}").alias(c) for c in ORDER], *change(0, -1))
@@ -207,7 +207,7 @@ def _next_devices(devices: DataFrame, last: DataFrame) -> DataFrame:
     return found.withColumn("account_id", F.coalesce("_new", "account_id")).select(*DEVICE_COLUMNS)
 
 
-def _quarantine(changes: DataFrame, stays: DataFrame, refused: DataFrame) -> DataFrame:
+def refused_account_changes(changes: DataFrame, stays: DataFrame, refused: DataFrame) -> DataFrame:
     """Every refused change with its reasons."""
     role, held = F.col("role"), F.col("_held")
     own = F.when((role == "insert") & held, F.lit("id_taken")).when(role.isin("update", "delete") & ~held, F.lit("absent_account"))
@@ -222,11 +222,11 @@ def account_changes_applied(accounts: DataFrame, devices: DataFrame, changes: Da
     """Apply a raw feed of account changes: the next accounts and devices, and refused changes."""
     prepared = materialize(prepare_account_changes(changes))
     stays, refused = resolve_account_changes(accounts, prepared)
-    last = materialize(_last_stays(stays))
+    last = materialize(last_stays(stays))
     return {
         "accounts": _next_accounts(accounts, stays, last),
         "devices": _next_devices(devices, last),
-        "refused": _quarantine(prepared, stays, refused),
+        "refused": refused_account_changes(prepared, stays, refused),
     }
 
 

@@ -48,16 +48,25 @@ def _order() -> Column:
     )
 
 
-def prepare_changes(changes: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Changes once per id with defaults on inserts and every check that needs no history."""
+def filled_changes(changes: DataFrame) -> DataFrame:
+    """Changes once per id, inserts with the defaults of the columns they leave out."""
     once = once_per_id(changes, "change_id")
     defaults = apply_defaults(once.where(F.col("op") == "insert"), DEVICE_VALUE_COLUMNS, DEVICE_DEFAULTS)
-    others = once.where(~fx.is_true(F.col("op") == "insert"))
-    rows = defaults.unionByName(others)
+    return defaults.unionByName(once.where(~fx.is_true(F.col("op") == "insert")))
+
+
+def prepare_changes(changes: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Changes once per id with defaults on inserts and every check that needs no history."""
+    rows = filled_changes(changes)
     known = accounts.where(F.col("account_id").isNotNull()).select(F.col("account_id").alias("_known")).distinct()
     rows = rows.join(known, F.col("account_id") == F.col("_known"), "left").withColumn(
         "_account_known", F.col("_known").isNotNull()
     ).drop("_known")
+    return judged_changes(rows).drop("_account_known")
+
+
+def judged_changes(rows: DataFrame) -> DataFrame:
+    """In ``_static`` what is wrong with each change by itself; ``_account_known`` tells whether its account exists."""
     insert_rules = [
         ("chip_null", F.col("chip_id").isNull()),
         ("chip_length", fx.longer_than("chip_id", fx.CHIP_LENGTH)),
@@ -77,7 +86,7 @@ def prepare_changes(changes: DataFrame, accounts: DataFrame) -> DataFrame:
         .when(op == "delete", F.array().cast("array<string>"))
         .otherwise(F.array(F.lit("unknown_op")))
     )
-    return rows.withColumn("_static", static).drop("_account_known")
+    return rows.withColumn("_static", static)
 
 
 def _timeline(base: DataFrame, changes: DataFrame, blocked: DataFrame, chunked: bool = False) -> DataFrame:

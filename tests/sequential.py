@@ -168,6 +168,37 @@ DEVICE_FIELDS = ["chip_id", "device_name", "device_type", "powered_by", "account
 DEVICE_DEFAULTS = {"device_name": "Device", "powered_by": False, "description": ""}
 
 
+def change_device(state, c, accounts):
+    """Apply one device change to ``state`` (device id -> values) if every rule allows it."""
+    op, dev, sc = c["op"], c["device_id"], c["set_columns"] or []
+    if op == "insert":
+        row = {k: (c[k] if k in sc else DEVICE_DEFAULTS.get(k)) for k in DEVICE_FIELDS}
+        chip, name = row["chip_id"], row["device_name"]
+        bad = (
+            dev in state
+            or chip is None
+            or len(chip) > 16
+            or chip != chip.upper()
+            or row["device_type"] not in DEVICE_TYPES
+            or (name is not None and len(name) > 20)
+            or row["account_id"] is None
+            or row["account_id"] not in accounts
+            or any(r["chip_id"] == chip for r in state.values())
+        )
+        if not bad:
+            if name == "Device":
+                row["device_name"] = f"Device {dev}"
+            state[dev] = row
+    elif op == "update":
+        if any(k in sc for k in ("chip_id", "device_type", "powered_by")) or dev not in state:
+            return
+        if "account_id" in sc and (c["account_id"] is None or c["account_id"] not in accounts):
+            return
+        state[dev] = state[dev] | {k: c[k] for k in ("device_name", "description", "account_id") if k in sc}
+    elif op == "delete":
+        state.pop(dev, None)
+
+
 def apply_device_changes(folder):
     """Apply the device change feed one change at a time; returns (devices, audit lines)."""
     accounts = {a["account_id"] for a in table(folder, "accounts")}
@@ -175,43 +206,60 @@ def apply_device_changes(folder):
     changes = sorted(once(table(folder, "device_changes"), "change_id"), key=lambda c: (c["change_ts"], c["change_id"]))
     audit = []
     for c in changes:
-        op, dev, sc = c["op"], c["device_id"], c["set_columns"] or []
-        if op == "insert":
-            row = {k: (c[k] if k in sc else DEVICE_DEFAULTS.get(k)) for k in DEVICE_FIELDS}
-            chip, name = row["chip_id"], row["device_name"]
-            held = {r["chip_id"] for r in state.values()}
-            bad = (
-                dev in state
-                or chip is None
-                or len(chip) > 16
-                or chip != chip.upper()
-                or chip in held
-                or row["device_type"] not in DEVICE_TYPES
-                or (name is not None and len(name) > 20)
-                or row["account_id"] is None
-                or row["account_id"] not in accounts
-            )
-            if not bad:
-                if name == "Device":
-                    row["device_name"] = f"Device {dev}"
-                state[dev] = row
-        elif op == "update":
-            if any(k in sc for k in ("chip_id", "device_type", "powered_by")) or dev not in state:
-                continue
-            if "account_id" in sc and (c["account_id"] is None or c["account_id"] not in accounts):
-                continue
-            for k in ("device_name", "description", "account_id"):
-                if k in sc:
-                    state[dev][k] = c[k]
-        elif op == "delete":
-            if dev in state:
-                name = state.pop(dev)["device_name"]
-                msg = None if name is None else "Было удалено устройство с именем " + name
-                audit.append((c["change_id"], dev, name, msg))
+        dev = c["device_id"]
+        before = state.get(dev)
+        change_device(state, c, accounts)
+        if before is not None and dev not in state:
+            name = before["device_name"]
+            msg = None if name is None else "Было удалено устройство с именем " + name
+            audit.append((c["change_id"], dev, name, msg))
     devices = sorted((d, r["chip_id"], r["device_name"], r["device_type"], r["powered_by"], r["account_id"], r["description"]) for d, r in state.items())
     return devices, sorted(audit)
 
 
+def device_history(accounts, devices, device_changes, account_changes):
+    """Both feeds applied one change at a time; each version of a device as the history lists it."""
+    refused = set(apply_account_changes(accounts, devices, account_changes)[2])
+    held = {a["account_id"] for a in accounts}
+    state, versions = {}, {}
+
+    def note(dev, before, ts):
+        """End the version before this change and begin the next, as far as the device changed."""
+        now = state.get(dev)
+        if now == before:
+            return
+        if before is not None:
+            versions[dev][-1][1] = ts
+        if now is not None:
+            versions.setdefault(dev, []).append([ts, None, now])
+
+    for d in devices:
+        state[d["device_id"]] = {k: d[k] for k in DEVICE_FIELDS}
+        note(d["device_id"], None, None)
+    feeds = [(c["change_ts"], 0, c["change_id"], c) for c in once(device_changes, "change_id")]
+    feeds += [(c["change_ts"], 1, c["change_id"], c) for c in once(account_changes, "change_id") if c["change_id"] not in refused]
+    for ts, feed, _, c in sorted(feeds, key=lambda x: x[:3]):
+        if feed == 0:
+            before = state.get(c["device_id"])
+            change_device(state, c, held)
+            note(c["device_id"], before, ts)
+            continue
+        if c["op"] == "insert":
+            held.add(c["account_id"])
+        if c["op"] not in ("delete", "rekey"):
+            continue
+        held.remove(c["account_id"])
+        if c["op"] == "rekey":
+            held.add(c["new_account_id"])
+        for dev in [d for d, r in state.items() if r["account_id"] == c["account_id"]]:
+            before = state.pop(dev)
+            if c["op"] == "rekey":
+                state[dev] = before | {"account_id": c["new_account_id"]}
+            note(dev, before, ts)
+    fields = ["chip_id", "device_name", "device_type", "powered_by", "account_id", "description"]
+    return [(dev, n, *v[:2], *(v[2][k] for k in fields)) for dev, rows in versions.items() for n, v in enumerate(rows, 1)]
+
+
 def apply_account_changes(accounts, devices, changes):
     """Apply account changes one at a time to rows; returns (accounts, devices, refused change ids)."""
     held = {a["account_id"]: dict(a) for a in accounts}
