@@ -1,12 +1,13 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-A first transducer maps words to symbols: insult and threat words with a weight, targets,
-negations and verbs of reported speech.  A second one reads a clause's symbols and passes on each
-insult's or threat's weight, raised while a target is near, lowered after a negation and in
-reported speech.  A document is scored by its clauses' weights, never by a word alone.
-
-The insult words and stems are learned from labelled rows, and so is the last step, which turns
-clause weights into a probability.
+A lexicon maps words to symbols: insults and threats with a weight, intentions, targets, negations
+and verbs of reported speech.  One transducer for each of insult, threat, target, negation and
+reported speech reads the symbols of a clause; composed into one (``keelson.llm.transducers``) they
+give the clause's weight.  A document is scored by its clauses' weights, never by a word alone.
+
+Insults are learned from labelled rows, threats from what follows an intention there, beside a few
+fixed ones.  The last step, from clause weights to a probability, is learned too.  Repeated rows,
+ties and very long texts need no special care: each text is read once, by itself.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm import transducers as tr
 from keelson.llm.common import documents, fold_of, stored
 from keelson.sources.tables import read_table
 
@@ -31,10 +33,13 @@ NEGATIONS = frozenset("not no never nobody isn't aren't don't nicht kein keine n
 REPORTS = frozenset(
     "said says called quoted wrote reported claimed sagte nannte schrieb dit appelé écrit dijo llamó escribió".split()
 )
+INTENTS = frozenset("will shall gonna i'll we'll werde werden vais allons voy vamos".split())
+#: Threats known without labels.  Learned ones are named by a leading mark and the word.
 THREATS = frozenset("kill hurt destroy burn shoot umbringen töten tuer brûler matar quemar".split())
 THREAT_WEIGHT = 2.0
+THREAT_MARK = ">"
+THREAT_REACH = 3
 STEMS = (4, 5)
-NEAR = 4
 MEMORY = 300_000
 
 _TOKENS = re.compile(r"[\w'’]+|[.!?;\n]")
@@ -46,22 +51,28 @@ def _stems(word: str) -> list[str]:
     return [word[:n] + "*" for n in STEMS if len(word) > n]
 
 
+_FIXED = {
+    word: (symbol, weight)
+    for symbol, weight, words in (
+        (tr.TARGET, 1.0, TARGETS), (tr.NEGATION, 0.0, NEGATIONS), (tr.REPORT, 0.0, REPORTS), (tr.INTENT, 0.0, INTENTS), (tr.END, 0.0, _CLAUSE_ENDS),
+    )
+    for word in words
+}
+
+
 class Grammar(dict):
-    """Both transducers; as a dict it maps a word to its symbol and weight, found on first use."""
+    """Lexicon and transducers; as a dict it maps a word to its symbol and weight, found on first use."""
 
-    def __init__(self, insults: dict[str, float]):
+    read = staticmethod(tr.clause_reader(tr.CLAUSE))
+
+    def __init__(self, learned: dict[str, float]):
         super().__init__()
-        self.insults = insults
-
-    def __missing__(self, word: str) -> tuple[str, float] | None:
-        weight = max(self.insults.get(form, 0.0) for form in [word, *_stems(word)])
-        if weight:
-            symbol = ("insult", weight)
-        elif word in THREATS:
-            symbol = ("threat", THREAT_WEIGHT)
-        else:
-            groups = (("end", _CLAUSE_ENDS), ("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS))
-            symbol = next(((name, 0.0) for name, words in groups if word in words), None)
+        self.learned = learned
+
+    def __missing__(self, word: str) -> tuple[int, float] | None:
+        insult = max(self.learned.get(form, 0.0) for form in [word, *_stems(word)])
+        threat = self.learned.get(THREAT_MARK + word, THREAT_WEIGHT if word in THREATS else 0.0)
+        symbol = (tr.INSULT, insult) if insult else (tr.THREAT, threat) if threat else _FIXED.get(word)
         if len(self) >= MEMORY:
             self.clear()
         self[word] = symbol
@@ -70,31 +81,23 @@ class Grammar(dict):
     def clause_weights(self, text: str | None) -> list[float]:
         """The weight of every clause that has any."""
         words = _TOKENS.findall((text or "").lower())
-        if not any(symbol and symbol[1] for symbol in map(self.__getitem__, set(words))):
+        if not any(symbol and symbol[0] in (tr.INSULT, tr.THREAT) for symbol in map(self.__getitem__, set(words))):
             return []
-        weights, matched, aimed, negated, reported = [], [], -NEAR, -NEAR, False
-        for at, word in enumerate([*words, "."]):
-            symbol = self[word]
-            if symbol is None:
-                continue
-            name, weight = symbol
-            if name == "end":
-                if matched:
-                    weights.append(sum(matched) * (0.7 if reported else 1.0))
-                aimed, negated, reported, matched = at - NEAR, at - NEAR, False, []
-            elif name == "target":
-                aimed = at
-            elif name == "negation":
-                negated = at
-            elif name == "report":
-                reported = True
-            else:
-                if name == "threat" and at - aimed >= NEAR and not matched:
-                    weight /= 4
-                weight *= 1.2 if at - aimed < NEAR else 1.0
-                weight *= 0.6 if at - negated < NEAR - 1 else 1.0
-                matched.append(weight)
-        return weights
+        marks = [(at, *symbol) for at, symbol in enumerate(map(self.__getitem__, words)) if symbol]
+        return self.read([*marks, (len(words), tr.END, 0.0)])
+
+
+def _intended(words: list[str]) -> set[str]:
+    """Words that closely follow an intention in the same clause, marked as threats."""
+    found = set()
+    for at, word in enumerate(words):
+        if word in INTENTS:
+            for following in words[at + 1 : at + 1 + THREAT_REACH]:
+                if following in _CLAUSE_ENDS:
+                    break
+                if following not in _FIXED:
+                    found.add(THREAT_MARK + following)
+    return found
 
 
 def _features(weights: list[float]) -> tuple[float, float]:
@@ -102,19 +105,20 @@ def _features(weights: list[float]) -> tuple[float, float]:
 
 
 def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every distinct word and stem of a text, with its label."""
+    """Every distinct word, stem and intended word of a text, with its label."""
     for batch in batches:
         words, labels = [], []
         for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            found = set(_TOKENS.findall((text or "").lower())) - _CLAUSE_ENDS
-            found |= {stem for word in found for stem in _stems(word)}
+            tokens = _TOKENS.findall((text or "").lower())
+            found = set(tokens) - _CLAUSE_ENDS
+            found |= {stem for word in found for stem in _stems(word)} | _intended(tokens)
             words += found
             labels += [toxic] * len(found)
         yield pa.record_batch([pa.array(words, pa.string()), pa.array(labels, pa.int64())], names=["word", "toxic"])
 
 
 def learn_insults(labelled: DataFrame, least_weight: float = 1.5) -> dict[str, float]:
-    """Words and stems that toxic texts have much more often, with a cautious log-odds weight.
+    """Words, stems and threats that toxic texts have much more often, with a cautious log-odds weight.
 
     The weight is the lower end of the log-odds' confidence interval; a word must be in half a
     percent of the toxic texts and in three at least, so there are at most 200 times as many as

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelson.llm import edit_fingerprint, language, language_model, mixing, near_duplicates, packing, toxicity, web_archive
+from keelson.llm import transducers as tr
 from keelson.llm.exact_dedup import exact_groups
 from keelson.llm.passage_dedup import remove_repeats
 from keelson.llm.words import column_shingles, column_words
@@ -199,6 +200,42 @@ def test_grammar_weighs_clauses():
     assert grammar.clause_weights(None) == grammar.clause_weights("A fine day.") == []
 
 
+def test_each_transducer_weighs_its_own_part():
+    factors = lambda transducer, *symbols: transducer.factors(list(symbols))[-1]
+    assert factors(tr.INSULTS, tr.INSULT, tr.INSULT) > factors(tr.INSULTS, tr.INSULT) == 1
+    assert factors(tr.INSULTS, tr.INSULT, tr.END, tr.INSULT) == 1
+    assert factors(tr.THREATS, tr.INTENT, tr.THREAT) > 1 > factors(tr.THREATS, tr.THREAT)
+    assert factors(tr.THREATS, tr.THREAT, tr.OTHER, tr.TARGET) == 1 and factors(tr.THREATS, tr.TARGET) == 0
+    assert factors(tr.TARGETS, tr.TARGET, *[tr.OTHER] * 2, tr.INSULT) > factors(tr.TARGETS, tr.TARGET, *[tr.OTHER] * 3, tr.INSULT) == 1
+    assert factors(tr.NEGATIONS, tr.NEGATION, tr.INSULT) < factors(tr.NEGATIONS, tr.INSULT) == 1
+    assert factors(tr.REPORTS, tr.INSULT, tr.REPORT, tr.END) < factors(tr.REPORTS, tr.INSULT, tr.END) == 1
+
+
+def test_composed_transducers_give_the_product_and_skipping_words_changes_nothing():
+    rng = np.random.default_rng(4)
+    parts = (tr.INSULTS, tr.THREATS, tr.TARGETS, tr.NEGATIONS, tr.REPORTS)
+    symbols = rng.choice(tr.SYMBOLS, 3000, p=[0.65] + [0.05] * 7).tolist() + [tr.END]
+    factors = tr.CLAUSE.factors(symbols)
+    assert np.allclose(factors, np.prod([part.factors(symbols) for part in parts], axis=0))
+    weights, total = [], 0.0
+    for symbol, factor in zip(symbols, factors):
+        if symbol == tr.END and total:
+            weights.append(total * factor)
+        total = 0.0 if symbol == tr.END else total + factor * (symbol in (tr.INSULT, tr.THREAT, tr.TARGET))
+    marks = [(i, s, float(s in (tr.INSULT, tr.THREAT, tr.TARGET))) for i, s in enumerate(symbols) if s != tr.OTHER]
+    assert np.allclose(tr.clause_reader(tr.CLAUSE)(marks), weights)
+
+
+def test_threats_are_learned_from_what_follows_an_intention(spark):
+    """Made-up texts: the same word is harmless unless somebody intends it."""
+    rows = [(f"i will zorp you {i}" if i % 2 else f"a zorp sleeps {i}", i % 2) for i in range(200)]
+    learned = toxicity.learn_insults(spark.createDataFrame(rows, "text string, toxic long"))
+    assert learned.get(">zorp", 0) > 0 and "zorp" not in learned
+    grammar = toxicity.Grammar({">zorp": learned[">zorp"]})
+    weight = lambda text: sum(grammar.clause_weights(text))
+    assert weight("I will zorp you.") > weight("We never will zorp you.") > weight("A zorp sleeps.")
+
+
 def test_toxicity_separates_labelled_texts(spark, real_docs, odd_docs):
     rows = [(i, ("you grumpf " if i % 4 == 0 else "you fine ") + f"w{i} text") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
