@@ -2,15 +2,16 @@
 
 Every window of ``WINDOW`` words has an anchor, its smallest hash of a few consecutive words, so
 equal windows have equal anchors wherever they stand.  Anchors found in one document only end the
-search early; a Bloom filter of fixed size tells tasks which anchors are shared.  Windows around
-a shared anchor form a fragment, and each distinct fragment goes once to the shard of its anchor.
-A shard builds a compressed FM-index of its fragments (the Burrows-Wheeler transform in a wavelet
-matrix) and finds, by backward search for all windows at once, the first document of each.
-
-An anchor with very many fragments, like one at the edge of a passage that a third of all
-documents quote, has its fragments cut into single windows.  Nearly every quoting document has its
-own such fragment but most of their windows are equal, so the first document of each distinct window
-is an aggregate by content, combined before the shuffle, and no task gathers a window's copies.
+search early; a Bloom filter sized by the number of shared anchors tells tasks which ones go on, and
+a join does so where that filter would be too large to send.  Windows around a shared anchor form a
+fragment, and each distinct fragment goes once to the shard of its anchor.  A shard builds an
+FM-index of its fragments (the Burrows-Wheeler transform in a wavelet matrix) and finds, by backward
+search for all windows at once, the first document of each.
+
+An anchor with very many fragments, like one at the edge of a passage that a third of all documents
+quote, is spread over several shards.  Each of them then names the windows that it saw first by a
+digest of their words, once each, and the smallest document of equal digests is an aggregate.  So no
+task gathers a passage's copies.
 """
 
 from __future__ import annotations
@@ -24,13 +25,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.common import documents, lookup, stored
-from keelson.llm.words import column_bytes, column_words, mix, window_hashes, word_starts
+from keelson.llm.words import column_bytes, column_words, mix, text_blocks, window_hashes, word_starts
 
 WINDOW = 13
 ANCHOR = 5
 RUN = WINDOW - ANCHOR + 1
-FILTER_BITS = 1 << 27
-FILTER_PART = 1 << 19
+#: The filter has about so many bits for each shared anchor, in parts of a fixed size.
+ANCHOR_BITS = 12
+PART_BITS = 1 << 16
+#: With more shared anchors than this (a filter of 128 MB) a join takes the filter's place.
+MOST_ANCHORS = (1 << 30) // ANCHOR_BITS
 NO_DOC = 2**63 - 1
 
 
@@ -142,14 +146,8 @@ def _doc_numbers(column: pa.Array) -> np.ndarray:
     return column.fill_null(NO_DOC).to_numpy(zero_copy_only=False)
 
 
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, len(batch), rows):
-            yield batch.slice(at, rows)
-
-
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _slices(batches, 10_000):
+    for batch in text_blocks(batches, "text", 1 << 24):
         anchors, owner, *_ = _runs(batch.column(1))
         docs = _doc_numbers(batch.column(0))[owner]
         order = np.argsort(anchors, kind="stable")
@@ -162,56 +160,69 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _filter_places(anchors: np.ndarray) -> Iterator[np.ndarray]:
-    yield (anchors & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-    yield (mix(anchors) & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+def shared_anchors(texts: DataFrame) -> DataFrame:
+    """The anchors that occur in two documents or more."""
+    found = texts.mapInArrow(_anchor_rows, "anchor long, low long, span long")
+    shared = found.groupBy("anchor").agg(F.min("low").alias("low"), F.max(F.col("low") + F.col("span")).alias("high"))
+    return stored(shared.where("low < high").select("anchor"), "shared-anchors")
 
 
-def shared_anchor_filter(texts: DataFrame) -> np.ndarray:
-    """A Bloom filter, of a size that does not depend on the input, of anchors in two documents."""
-    found = texts.mapInArrow(_anchor_rows, "anchor long, low long, span long")
-    shared = found.groupBy("anchor").agg(F.min("low").alias("low"), F.max(F.col("low") + F.col("span")).alias("high")).where("low < high")
+def _filter_places(anchors: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The part of the filter that an anchor belongs to, and its two bits there."""
+    spread = mix(anchors)
+    part = ((spread >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    last = np.uint64(PART_BITS - 1)
+    return tuple(x.astype(np.int64) for x in (part, spread & last, (spread >> np.uint64(16)) & last))
+
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(FILTER_BITS, bool)
+def anchor_filter(shared: DataFrame, anchors: int) -> np.ndarray:
+    """A Bloom filter of ``anchors`` anchors, one row of bytes for each part; parts are built side by side."""
+    parts = anchors * ANCHOR_BITS // PART_BITS + 1
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for places in _filter_places(batch.column(0).to_numpy().view(np.uint64)):
-                bits[places] = True
-        packed = np.packbits(bits).reshape(-1, FILTER_PART // 8)
-        used = np.flatnonzero(packed.any(axis=1))
-        yield pa.record_batch([pa.array(used), pa.array([packed[i].tobytes() for i in used], pa.binary())], names=["part", "bits"])
+            places = _filter_places(batch.column(0).to_numpy().view(np.uint64), parts)
+            yield pa.record_batch([pa.array(x) for x in places], names=["part", "one", "two"])
+
+    def mark(table: pa.Table) -> pa.Table:
+        bits = np.zeros(PART_BITS, bool)
+        bits[table["one"].to_numpy()] = bits[table["two"].to_numpy()] = True
+        return pa.table({"part": table["part"].slice(0, 1), "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    def combine(table: pa.Table) -> pa.Table:
-        rows = [np.frombuffer(x.as_py(), np.uint8) for x in table["bits"]]
-        return pa.table({"part": table["part"].slice(0, 1), "bits": [np.bitwise_or.reduce(rows).tobytes()]})
+    dealt = shared.mapInArrow(deal, "part long, one long, two long")
+    whole = np.zeros((parts, PART_BITS // 8), np.uint8)
+    for batch in dealt.groupBy("part").applyInArrow(mark, "part long, bits binary").toArrow().to_batches():
+        for part, bits in zip(batch["part"].to_pylist(), batch["bits"]):
+            whole[part] = np.frombuffer(bits.as_buffer(), np.uint8)
+    return whole
 
-    parts = shared.select("anchor").coalesce(8).mapInArrow(mark, "part long, bits binary")
-    whole = np.zeros((FILTER_BITS // FILTER_PART, FILTER_PART // 8), np.uint8)
-    for row in parts.groupBy("part").applyInArrow(combine, "part long, bits binary").toLocalIterator():
-        whole[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    return whole.ravel()
 
+_FRAGMENTS = "fragment long, guard int, anchor long, doc long, row_key long, place long, body string"
 
-_FRAGMENTS = "fragment long, anchor long, doc long, row_key long, place long, n long, body string"
 
+def _fragments(texts: DataFrame, shared: DataFrame, most_anchors: int) -> DataFrame:
+    """Rows of two kinds: every use of a fragment (row_key, place), and each fragment with its body.
 
-def _fragments(texts: DataFrame, anchors: np.ndarray) -> DataFrame:
-    """Rows of two kinds: every use of a fragment (row_key, place), and each fragment with its body."""
-    held = texts.sparkSession.sparkContext.broadcast(anchors)
+    ``fragment`` and ``guard`` are 96 bits of hash that name a fragment together.
+    """
+    anchors = shared.count()
+    held = texts.sparkSession.sparkContext.broadcast(anchor_filter(shared, anchors) if anchors <= most_anchors else None)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = held.value
-        for batch in _slices(batches):
+        for batch in text_blocks(batches, "text"):
             column = batch.column(1)
             anchor, owner, place, n, first, words, bounds = _runs(column)
-            keep = np.ones(len(anchor), bool)
-            for at in _filter_places(anchor):
-                keep &= (bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
-            anchor, owner, place, n, first = (x[keep] for x in (anchor, owner, place, n, first))
+            if bits is not None:
+                part, one, two = _filter_places(anchor, len(bits))
+                keep = (bits[part, one >> 3] >> (one & 7)) & (bits[part, two >> 3] >> (two & 7)) & 1 == 1
+                anchor, owner, place, n, first = (x[keep] for x in (anchor, owner, place, n, first))
             if not len(anchor):
                 continue
             windows = window_hashes(words, WINDOW)
-            fragment = mix(windows[first] * np.uint64(31) + mix(windows[first + n - 1]) + n.astype(np.uint64))
+            begin, end = windows[first], windows[first + n - 1]  # together they cover the fragment
+            fragment = mix(begin * np.uint64(31) + mix(end) + n.astype(np.uint64))
+            guard = (mix(mix(begin) + end * np.uint64(37)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
             docs, keys = _doc_numbers(batch.column(0))[owner], batch.column(2).to_numpy()[owner]
             order = np.lexsort((docs, fragment))
             own = order[np.concatenate([[True], fragment[order][1:] != fragment[order][:-1]])]
@@ -221,72 +232,85 @@ def _fragments(texts: DataFrame, anchors: np.ndarray) -> DataFrame:
             ends = np.minimum(starts[last], text_bounds[owner[own] + 1])
             whole = data.tobytes()
             bodies = [whole[a:b].decode() for a, b in zip(starts[first[own]].tolist(), ends.tolist())]
-            use = [fragment.view(np.int64), None, docs, keys, place, n, None]
-            body = [fragment[own].view(np.int64), anchor[own].view(np.int64), docs[own], None, None, n[own], bodies]
+            use = [fragment.view(np.int64), guard, anchor.view(np.int64), docs, keys, place, None]
+            body = [fragment[own].view(np.int64), guard[own], anchor[own].view(np.int64), docs[own], None, None, bodies]
             for columns, length in ((use, len(fragment)), (body, len(own))):
-                kinds = [pa.int64()] * 6 + [pa.string()]
+                kinds = [pa.int64(), pa.int32(), *[pa.int64()] * 4, pa.string()]
                 yield pa.record_batch(
                     [pa.nulls(length, t) if c is None else pa.array(c, t) for c, t in zip(columns, kinds)],
-                    names=["fragment", "anchor", "doc", "row_key", "place", "n", "body"],
+                    names=["fragment", "guard", "anchor", "doc", "row_key", "place", "body"],
                 )
 
-    return texts.mapInArrow(read, _FRAGMENTS)
-
+    rows = texts.mapInArrow(read, _FRAGMENTS)
+    if anchors > most_anchors:
+        rows = rows.join(shared, "anchor", "left_semi")
+    return rows.withColumn("anchor", F.when(F.col("body").isNotNull(), F.col("anchor")))
 
-def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fragments of crowded anchors as single windows, named by a digest of their words."""
-    for batch in _slices(batches):
-        rows = []
-        for fragment, doc, body in zip(*(c.to_pylist() for c in batch.columns)):
-            words = body.encode("utf-8", "surrogatepass").split()
-            for shift in range(len(words) - WINDOW + 1):
-                digest = hashlib.blake2b(b" ".join(words[shift : shift + WINDOW]), digest_size=8).digest()
-                rows.append((fragment, shift, int.from_bytes(digest, signed=True), doc))
-        columns = list(zip(*rows)) or [[]] * 4
-        yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["fragment", "shift", "window", "doc"])
 
-
-def _first_of_windows(fragments: DataFrame) -> DataFrame:
-    """(fragment, shift, firsts) for every window of fragments (fragment, doc, body)."""
-    single = stored(fragments.mapInArrow(_single_windows, "fragment long, shift long, window long, doc long"), "passage-windows")
-    firsts = single.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-    shared = stored(firsts.where("first < last").select("window", "first"), "shared-windows")
-    return single.join(lookup(shared), "window", "left").select("fragment", "shift", F.array(F.coalesce("first", "doc")).alias("firsts"))
+_FIRSTS = "fragment long, guard int, firsts array<long>, heads array<binary>"
 
 
 def _search_shard(table: pa.Table) -> pa.Table:
+    """The first document of every window of each fragment, among those of the shard.
+
+    For fragments of an anchor that other shards have too, ``heads`` holds digests of the windows
+    without an earlier document here.
+    """
     table = table.combine_chunks()
     bodies = table["body"].combine_chunks()
     bodies = bodies.chunk(0) if isinstance(bodies, pa.ChunkedArray) else bodies
-    firsts, bounds = first_documents(bodies, table["doc"].to_numpy())
+    docs = table["doc"].to_numpy()
+    firsts, bounds = first_documents(bodies, docs)
+    heads: list[list[bytes | None] | None] = [None] * len(table)
+    for i in np.flatnonzero(table["slices"].to_numpy() > 1).tolist():
+        words = bodies[i].as_py().encode("utf-8", "surrogatepass").split()
+        heads[i] = [
+            hashlib.blake2b(b" ".join(words[k : k + WINDOW]), digest_size=16).digest() if own else None
+            for k, own in enumerate((firsts[bounds[i] : bounds[i + 1]] == docs[i]).tolist())
+        ]
     lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(firsts))
-    return pa.table({"fragment": table["fragment"], "shift": table["shift"], "firsts": lists})
+    return pa.table(
+        {"fragment": table["fragment"], "guard": table["guard"], "firsts": lists, "heads": pa.array(heads, pa.list_(pa.binary()))}
+    )
 
 
-def find_repeats(texts: DataFrame, shard_rows: int = 20_000, crowded: int = 5_000) -> DataFrame:
-    """Per row_key the windows that start in an earlier document: pairs of place and a bit mask."""
-    rows = stored(_fragments(texts, shared_anchor_filter(texts)), "passage-fragments", "zstd")
-    bodies = rows.where("body is not null").groupBy("fragment").agg(
+def _first_in_other_shards(found: DataFrame) -> DataFrame:
+    """Windows whose first document is in another shard than their fragment: (fragment, guard, shift, firsts)."""
+    heads = found.where("heads is not null").select("fragment", "guard", "firsts", F.posexplode("heads").alias("shift", "window"))
+    heads = heads.where("window is not null").withColumn("first", F.get("firsts", F.col("shift"))).drop("firsts")
+    spread = heads.groupBy("window").agg(F.min("first").alias("least"), F.max("first").alias("last")).where("least < last")
+    spread = stored(spread.select("window", "least"), "spread-windows")
+    return heads.join(lookup(spread), "window").where("least < first").select("fragment", "guard", "shift", F.array("least").alias("firsts"))
+
+
+def find_repeats(texts: DataFrame, shard_rows: int = 20_000, slice_rows: int = 5_000, most_anchors: int = MOST_ANCHORS) -> DataFrame:
+    """Per row (doc, row_key) the windows that start in an earlier document: pairs of place and a bit mask.
+
+    A shard indexes about ``shard_rows`` fragments, at most about ``slice_rows`` of them from one
+    anchor.  Neither these bounds nor ``most_anchors`` change the result.
+    """
+    rows = stored(_fragments(texts, shared_anchors(texts), most_anchors), "passage-fragments", "zstd")
+    bodies = rows.where("body is not null").groupBy("fragment", "guard").agg(
         F.min("doc").alias("doc"), F.min("anchor").alias("anchor"), F.min("body").alias("body")
     )
     bodies = stored(bodies, "passage-bodies", "zstd")
-    crowds = bodies.groupBy("anchor").count().where(F.col("count") > crowded).select("anchor", F.lit(True).alias("crowd"))
-    marked = bodies.join(lookup(crowds), "anchor", "left")
-    plain = marked.where("crowd is null").select("fragment", F.lit(0).cast("long").alias("shift"), F.col("anchor").alias("route"), "doc", "body")
+    slices = bodies.groupBy("anchor").agg(F.ceil(F.count("*") / slice_rows).alias("slices")).where("slices > 1")
+    dealt = bodies.join(lookup(stored(slices, "anchor-slices")), "anchor", "left").withColumn("slices", F.coalesce("slices", F.lit(1)))
     shards = max(1, -(-bodies.count() // shard_rows))
-    routed = plain.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards)))
-    found = routed.groupBy("shard").applyInArrow(_search_shard, "fragment long, shift long, firsts array<long>")
-    found = found.union(_first_of_windows(marked.where("crowd").select("fragment", "doc", "body")))
-    uses = rows.where("row_key is not null").select("fragment", "doc", "row_key", "place")
+    shard = F.pmod(F.xxhash64("anchor", F.pmod("fragment", "slices")), F.lit(shards))
+    routed = dealt.select(shard.alias("shard"), "fragment", "guard", "doc", "slices", "body")
+    found = stored(routed.groupBy("shard").applyInArrow(_search_shard, _FIRSTS), "passage-firsts")
+    firsts = found.select("fragment", "guard", F.lit(0).alias("shift"), "firsts").union(_first_in_other_shards(found))
+    uses = rows.where("row_key is not null").select("fragment", "guard", "doc", "row_key", "place")
     earlier = F.aggregate(
         F.transform("firsts", lambda first, i: F.when(first < F.col("doc"), F.call_function("shiftleft", F.lit(1), i)).otherwise(0)),
         F.lit(0),
         lambda a, b: a.bitwiseOR(b),
     )
-    hits = uses.join(stored(found, "passage-firsts"), "fragment").select(
-        "row_key", (F.col("place") + F.col("shift")).alias("place"), earlier.alias("windows")
+    hits = uses.join(firsts, ["fragment", "guard"]).select(
+        "doc", "row_key", (F.col("place") + F.col("shift")).alias("place"), earlier.alias("windows")
     )
-    return hits.where("windows > 0").groupBy("row_key").agg(F.collect_set(F.struct("place", "windows")).alias("repeats"))
+    return hits.where("windows > 0").groupBy("doc", "row_key").agg(F.collect_set(F.struct("place", "windows")).alias("repeats"))
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -299,10 +323,10 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     texts = texts.withColumn("row_key", F.xxhash64("id", "text"))
-    repeats = find_repeats(texts).withColumnRenamed("row_key", "_key")
+    repeats = find_repeats(texts).withColumnsRenamed({"doc": "_doc", "row_key": "_key"})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in text_blocks(batches, "text"):
             out = []
             for text, found in zip(batch.column(1), batch.column(2)):
                 words = (text.as_py() or "").encode("utf-8", "surrogatepass").split()
@@ -319,7 +343,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 names=["id", "n_words", "n_removed", "kept_text"],
             )
 
-    joined = texts.join(repeats, texts["row_key"] == repeats["_key"], "left").select("id", "text", "repeats")
+    same_row = (texts["row_key"] == repeats["_key"]) & (F.coalesce(texts["id"], F.lit(NO_DOC)) == repeats["_doc"])
+    joined = texts.join(repeats, same_row, "left").select("id", "text", "repeats")
     return joined.mapInArrow(cut, "id long, n_words long, n_removed long, kept_text string")
 
 

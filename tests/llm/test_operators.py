@@ -129,11 +129,11 @@ def test_repeated_passages_match_a_plain_scan(odd_docs, no_docs):
     assert remove_repeats(no_docs).count() == 0
 
 
-def test_crowded_anchors_are_split_without_changing_the_result(real_docs, monkeypatch):
+def test_bounds_on_shards_and_filter_do_not_change_the_result(real_docs, monkeypatch):
     from keelson.llm import passage_dedup
 
     whole = {tuple(r) for r in remove_repeats(real_docs).collect()}
-    split = lambda texts: original(texts, shard_rows=50, crowded=1)
+    split = lambda texts: original(texts, shard_rows=50, slice_rows=1, most_anchors=0)
     original = passage_dedup.find_repeats
     monkeypatch.setattr(passage_dedup, "find_repeats", split)
     assert {tuple(r) for r in remove_repeats(real_docs).collect()} == whole
@@ -149,7 +149,7 @@ def test_no_task_gathers_the_copies_of_a_quoted_passage(spark, monkeypatch):
         return search(table)
 
     monkeypatch.setattr(passage_dedup, "_search_shard", search_few)
-    monkeypatch.setattr(passage_dedup, "find_repeats", lambda texts: find(texts, shard_rows=10, crowded=5))
+    monkeypatch.setattr(passage_dedup, "find_repeats", lambda texts: find(texts, shard_rows=10, slice_rows=5))
     passage = " ".join(f"w{i}" for i in range(40))
     docs = spark.createDataFrame([(i, f"a{i} b{i} {passage} c{i}") for i in range(200)], "doc_id long, text string")
     assert {(r["id"], r["n_removed"]) for r in remove_repeats(docs).collect()} == {(i, 40 if i else 0) for i in range(200)}
