@@ -65,12 +65,12 @@ class FMIndex:
     """Backward search over a sequence of word numbers, exact for patterns up to 16 words."""
 
     def __init__(self, text: np.ndarray):
-        order, rank, step = np.argsort(text, kind="stable"), text.astype(np.int64), 1
+        rank, step = text.astype(np.int64), 1
         while step < 16:
             after = np.full(len(text), -1, np.int64)
             after[:-step] = rank[step:]
             key = rank * (len(text) + text.max() + 2) + after + 1
-            order = np.argsort(key, kind="stable")
+            order = np.argsort(key)
             sorted_key = key[order]
             rank = np.empty(len(text), np.int64)
             rank[order] = np.cumsum(np.concatenate([[0], sorted_key[1:] != sorted_key[:-1]]))
@@ -82,13 +82,18 @@ class FMIndex:
         self.origin = self.ranks.move(np.arange(symbols), np.zeros(symbols, np.int64))
 
     def find(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The interval of suffixes that begin with each pattern (a row of word numbers)."""
-        low = np.zeros(len(patterns), np.int64)
-        high = np.full(len(patterns), len(self.suffixes), np.int64)
-        for column in reversed(range(patterns.shape[1])):
-            symbols = patterns[:, column]
+        """For patterns (rows of word numbers) taken from the text, the interval of suffixes that begin with each.
+
+        A pattern whose last words occur once is not followed further: its interval is theirs.
+        """
+        low, high = self.starts[patterns[:, -1]], self.starts[patterns[:, -1] + 1]
+        several = np.flatnonzero(high - low > 1)
+        for column in reversed(range(patterns.shape[1] - 1)):
+            symbols = patterns[several, column]
             base = self.starts[symbols] - self.origin[symbols]
-            low, high = base + self.ranks.move(symbols, low), base + self.ranks.move(symbols, high)
+            below, above = (base + self.ranks.move(symbols, x[several]) for x in (low, high))
+            low[several], high[several] = below, above
+            several = several[above - below > 1]
         return low, high
 
 
