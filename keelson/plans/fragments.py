@@ -7,7 +7,7 @@ together; updates touch only the fragment holding the assigned columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions import scalar as fx
@@ -131,15 +131,28 @@ FROM r LEFT JOIN c ON c.change_id = r.change_id
 """
 
 
+def fragment_update(
+    spark: SparkSession, folder: str, assigned: dict[str, Column], condition: Column, out_dir: str | None = None
+) -> DataFrame:
+    """Assign name or description where a condition on the info fragment holds; params stay untouched.
+
+    Returns the whole info fragment after the update.  An update that assigns chip, type or power, or
+    a column that may not be assigned at all, raises ValueError and writes nothing.
+    """
+    refuse_guarded(list(assigned))
+    unknown = sorted(set(assigned) - set(INFO_COLUMNS[1:]))
+    if unknown:
+        raise ValueError(f"no such column to assign: {unknown}")
+    hit = fx.is_true(condition)
+    values = {name: F.when(hit, value).otherwise(F.col(name)) for name, value in assigned.items()}
+    updated = Tables(spark, folder).device_info.withColumns(values)
+    store = output_store(spark, "fragment-update", out_dir)
+    return commit_tables(spark, store.root, {"device_info": updated.select(*INFO_COLUMNS)})["device_info"]
+
+
 def fragment_describe_update(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Describe every even device id as 'Broken' in the info fragment; params stay untouched."""
-    refuse_guarded(["description"])
-    info = Tables(spark, folder).device_info
-    hit = fx.is_true(F.col("device_id") % 2 == 0)
-    updated = info.withColumn("description", F.when(hit, F.lit("Broken")).otherwise(F.col("description")))
-    store = output_store(spark, "fragment-describe", out_dir)
-    written = commit_tables(spark, store.root, {"device_info": updated.select(*INFO_COLUMNS)})
-    return written["device_info"]
+    return fragment_update(spark, folder, {"description": F.lit("Broken")}, F.col("device_id") % 2 == 0, out_dir)
 
 
 FRAGMENT_DESCRIBE_UPDATE_SQL = """
