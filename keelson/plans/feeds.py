@@ -22,7 +22,7 @@ from keelson.streaming.ledger import BatchLedger
 
 def requests_applied(accounts: DataFrame, devices: DataFrame, requests: DataFrame) -> dict[str, DataFrame]:
     decisions, new_accounts, _, _ = quota_decisions(SimpleNamespace(accounts=accounts, devices=devices, device_requests=requests))
-    return tables_after_requests(accounts, devices, settle(decisions, "request-decisions"), new_accounts)
+    return tables_after_requests(accounts, devices, settle(decisions.drop("email"), "request-decisions"), new_accounts)
 
 
 def device_changes_applied(accounts: DataFrame, devices: DataFrame, changes: DataFrame) -> dict[str, DataFrame]:
