@@ -33,7 +33,7 @@ from keelson.operators.changes import once_per_id
 from keelson.operators.constraints import apply_defaults
 from keelson.operators.scan import CHUNK, has_hot_key, prepare_scan, scan_before
 from keelson.plans.common import DEVICE_DEFAULTS, DEVICE_VALUE_COLUMNS, output_store
-from keelson.sources.store import commit_tables, materialize
+from keelson.sources.store import commit_tables, materialize, settle
 from keelson.sources.tables import DEVICE_COLUMNS, Tables
 
 GUARDED = ["chip_id", "device_type", "powered_by"]
@@ -158,13 +158,13 @@ def _chip_held(timeline: DataFrame, inserts: DataFrame, chunked: bool = False) -
     return held.where((F.col("_kind") == 1) & (F.col("_open") > 0)).select("change_id")
 
 
-def resolve_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
-    """The timeline of every device with the chip-held set at its fixed point.
+def resolve_changes(base: DataFrame, changes: DataFrame, named: DataFrame) -> DataFrame:
+    """The timeline of every device that a change names, with the chip-held set at its fixed point.
 
     Only inserts whose chip is also stored or inserted elsewhere ("contested") can be refused
     for a held chip, and only devices that ever hold a contested chip or receive a contested
     insert can change from one round to the next.  The loop therefore runs on that small slice
-    of devices; the full timeline is built once, with the final refused set.
+    of devices; the timeline of all ``named`` devices is built once, with the final refused set.
     """
     clean_inserts = changes.where((F.col("op") == "insert") & (F.size("_static") == 0))
     holders = base.select("chip_id").unionByName(clean_inserts.select("chip_id")).where(F.col("chip_id").isNotNull())
@@ -196,7 +196,7 @@ def resolve_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
             blocked = held
             if changed == 0:
                 break
-    return materialize(_timeline(base, changes, blocked, hot_device))
+    return materialize(_timeline(base.join(named, "device_id", "left_semi"), changes, blocked, hot_device))
 
 
 def final_devices(timeline: DataFrame) -> DataFrame:
@@ -287,9 +287,11 @@ def refused_changes(timeline: DataFrame, changes: DataFrame) -> DataFrame:
 def apply_changes(base: DataFrame, changes: DataFrame, accounts: DataFrame) -> dict[str, DataFrame]:
     """Apply a raw change feed to a device table: next devices, audit lines, refused changes."""
     prepared = materialize(prepare_changes(changes, accounts))
-    timeline = resolve_changes(base.select(*DEVICE_COLUMNS), prepared)
+    base = base.select(*DEVICE_COLUMNS)
+    named = settle(prepared.select("device_id").distinct(), "named-devices")
+    timeline = resolve_changes(base, prepared, named)
     return {
-        "devices": final_devices(timeline),
+        "devices": final_devices(timeline).unionByName(base.join(named, "device_id", "left_anti")),
         "audit": audit_lines(timeline),
         "refused": refused_changes(timeline, prepared),
     }

@@ -3,6 +3,7 @@ import sequential as seq
 from oracle import rows_of_spark
 
 from keelson.plans import changes
+from keelson.sources.tables import DEVICE_CHANGES_SCHEMA, DEVICE_SCHEMA
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
@@ -30,3 +31,15 @@ def test_snapshot_diff_job_labels_what_the_feed_changed(spark, odd_dir):
     want = {i: "inserted" for i in after.keys() - before.keys()} | {i: "deleted" for i in before.keys() - after.keys()}
     want |= {i: "changed" for i in after.keys() & before.keys() if after[i] != before[i]}
     assert {r["device_id"]: r["change"] for r in changes.device_snapshot_diff(spark, odd_dir).collect()} == want
+
+
+def test_only_devices_that_a_change_names_get_a_timeline(spark, monkeypatch):
+    """The other devices pass as they are."""
+    seen, final = [], changes.final_devices
+    monkeypatch.setattr(changes, "final_devices", lambda timeline: seen.append(timeline) or final(timeline))
+    devices = spark.createDataFrame([(i, f"C{i}", "x", 1, False, 1, "") for i in (1, 2, 3)], DEVICE_SCHEMA)
+    feed = spark.createDataFrame([(7, None, "update", 2, ["device_name"], "y", None, None, None, None, None)], DEVICE_CHANGES_SCHEMA)
+    accounts = spark.createDataFrame([(1,)], "account_id bigint")
+    after = changes.apply_changes(devices, feed, accounts)["devices"]
+    assert {r.device_id: r.device_name for r in after.collect()} == {1: "x", 2: "y", 3: "x"}
+    assert {r.device_id for r in seen[0].collect()} == {2}
