@@ -107,7 +107,9 @@ def _stays(events: DataFrame, refused: DataFrame, chunked: bool) -> DataFrame:
     ``_end``, the event that ends it.
     """
     marks = refused.select("change_id", F.lit(True).alias("_refused"))
-    rows = events.join(marks, "change_id", "left").withColumn("_refused", F.coalesce("_refused", F.lit(False)))
+    # Stored accounts have no change id; left out of the join, they don't all meet under null.
+    rows = events.where("_is_change").join(marks, "change_id", "left")
+    rows = rows.unionByName(events.where("not _is_change"), allowMissingColumns=True).withColumn("_refused", F.coalesce("_refused", F.lit(False)))
     rows = prepare_scan(rows, ["id"], ORDER, chunked=chunked)
     role, goes = F.col("role"), ~F.col("_refused")
     held = (

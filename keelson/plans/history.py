@@ -79,7 +79,10 @@ def _gives_account() -> Column:
 
 def _presence(events: DataFrame, refused: DataFrame, chunked: bool) -> DataFrame:
     """Events with ``_present``, whether the device was there before, if ``refused`` had no effect."""
-    rows = events.join(refused, "change_id", "left").withColumn("_goes", (F.size("_static") == 0) & F.col("chip_taken").isNull())
+    # Stored devices have no change id; left out of the join, they don't all meet under null.
+    changes, stored = events.where("_is_change"), events.where("not _is_change")
+    rows = changes.join(refused, "change_id", "left").unionByName(stored, allowMissingColumns=True)
+    rows = rows.withColumn("_goes", (F.size("_static") == 0) & F.col("chip_taken").isNull())
     rows = prepare_scan(rows, ["device_id"], TIME, chunked=chunked)
     until = F.col("_owner.until.ts")
     state = F.when(F.col("op") == "delete", F.struct(F.lit(False).alias("there"), F.lit(None).cast("timestamp_ntz").alias("until"))).when(
