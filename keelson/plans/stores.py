@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions import scalar as fx
-from keelson.operators.keys import consecutive_ids, first_in_group
+from keelson.operators.keys import consecutive_ids
 from keelson.operators.relational import child_counts, smallest_id_per_value
 from keelson.plans.common import max_id, output_store
 from keelson.plans.loads import migrated_accounts
-from keelson.sources.store import Store, commit_tables
+from keelson.sources.store import Store, commit_tables, settle
 from keelson.sources.tables import ACCOUNT_COLUMNS, DEVICE_COLUMNS, Tables
 
 
@@ -32,12 +32,16 @@ def _move(
     """Write the rows that keep every rule, of equal keys the one with the smallest id; the others
     go to ``quarantine/<name>`` with the first reason."""
     row_id = columns[0]
-    judged = rows.withColumn("reason", fx.first_failing(rules))
-    valid = first_in_group(judged.where(F.col("reason").isNull()), key, [row_id], "_first")
-    repeated = valid.where(~F.col("_first")).withColumn("reason", F.lit("duplicate_" + key[-1]))
-    left = judged.where(F.col("reason").isNotNull()).select(row_id, "reason").unionByName(repeated.select(row_id, "reason"))
-    store.write(left, f"quarantine/{name}")
-    return store.write(valid.where("_first").select(*columns), name)
+    judged = settle(rows.select(*columns, fx.first_failing(rules).alias("reason")), f"judged-{name}")
+    # Only the keys that occur more than once meet the rows again; mostly they are few and need no exchange of these.
+    firsts = judged.where("reason is null").groupBy(*key).agg(F.min(row_id).alias("_first"), F.count(F.lit(1)).alias("_n"))
+    repeated = settle(firsts.where("_n > 1").drop("_n"), f"repeated-{name}")
+    found = judged.where("reason is null").join(repeated, list(key), "left")
+    later = F.coalesce(F.col(row_id) > F.col("_first"), F.lit(False))
+    left = judged.where("reason is not null").select(row_id, "reason")
+    copies = found.where(later).select(row_id, F.lit("duplicate_" + key[-1]).alias("reason"))
+    store.write(left.unionByName(copies), f"quarantine/{name}")
+    return store.write(found.where(~later).select(*columns), name)
 
 
 def _named(rows: DataFrame, moved: DataFrame, key: str, flag: str) -> DataFrame:
@@ -53,8 +57,9 @@ def _move_links(store: Store, links: DataFrame, name: str, columns: list[str], e
     whole = F.lit(True)
     for key in ends:
         whole = whole & F.col(f"_{key}").isNotNull()
-    store.write(found.where(~whole).select(*links.columns, F.lit("reference").alias("reason")), f"quarantine/{name}")
-    return store.write(found.where(whole).select(*columns).distinct(), name)
+    found = settle(found.select(*links.columns, whole.alias("_whole")), f"judged-{name}")
+    store.write(found.where("not _whole").select(*links.columns, F.lit("reference").alias("reason")), f"quarantine/{name}")
+    return store.write(found.where("_whole").select(*columns).distinct(), name)
 
 
 def migrate_store(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

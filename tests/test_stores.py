@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 from oracle import assert_same, duck
 
 from keelson.plans import checks, stores
@@ -43,3 +44,19 @@ def test_a_second_run_changes_nothing(spark, odd_dir, tmp_path):
         (first / "next" / f"{name}.parquet").symlink_to(f"{odd_dir}/{name}.parquet")
     again = stores.unite_device_stores(spark, str(first / "next"))
     assert again.where("status = 'inserted'").isEmpty() and not again.where("status = 'known'").isEmpty()
+
+
+def test_rows_are_judged_once(spark, tmp_path):
+    judged = spark.sparkContext.accumulator(0)
+
+    def seen(chip):
+        judged.add(1)
+        return chip
+
+    rows = spark.createDataFrame([(1, "A"), (2, "A"), (3, None), (4, "B")], "device_id long, chip_id string")
+    rows = rows.withColumn("chip_id", F.udf(seen, "string").asNondeterministic()("chip_id"))
+    store = Store(spark, str(tmp_path))
+    moved = stores._move(store, rows, "devices", ["device_id", "chip_id"], [("chip", F.col("chip_id").isNull())], ["chip_id"])
+    assert sorted(map(tuple, moved.collect())) == [(1, "A"), (4, "B")]
+    assert sorted(map(tuple, read_table(spark, str(tmp_path), "quarantine/devices").collect())) == [(2, "duplicate_chip_id"), (3, "chip")]
+    assert judged.value == 4
