@@ -30,6 +30,8 @@ from keelson.sources.tables import Tables
 
 #: The common order of both feeds: stored rows, then changes, of devices (feed 0) before accounts (1).
 TIME = ["_is_change", "change_ts", "_feed", "change_id"]
+#: So many tasks at most share the stored devices of one account.
+OWNER_SLICES = 4
 HISTORY_COLUMNS = [
     "device_id", "version", "valid_from", "valid_to", "chip_id", "device_name", "device_type", "powered_by", "account_id", "description",
 ]
@@ -62,7 +64,10 @@ def _with_owners(rows: DataFrame, accounts: DataFrame, stays: DataFrame) -> Data
 def _events(devices: DataFrame, changes: DataFrame, stays: DataFrame) -> DataFrame:
     """Stored devices and their changes.  A stored device belongs to whoever holds its account id first."""
     first = stays.groupBy(F.col("id").alias("account_id")).agg(F.min_by(_owner(True), F.struct(*TIME)).alias("_owner"))
-    stored = devices.select("device_id", *DEVICE_VALUE_COLUMNS).join(first, "account_id", "left").withColumns(
+    # The devices of a very large account meet its first holder in several tasks.
+    first = first.withColumn("_slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(OWNER_SLICES - 1).cast("long"))))
+    dealt = F.pmod(F.xxhash64("device_id"), F.lit(OWNER_SLICES).cast("long")).alias("_slice")
+    stored = devices.select("device_id", *DEVICE_VALUE_COLUMNS, dealt).join(first, ["account_id", "_slice"], "left").drop("_slice").withColumns(
         {"op": F.lit("stored"), "_static": F.array().cast("array<string>"), "_is_change": F.lit(False)}
     )
     known = changes.where(F.col("op").isin("insert", "update", "delete")).withColumn("_is_change", F.lit(True))

@@ -5,6 +5,7 @@ from collections import defaultdict
 import pytest
 import sequential as seq
 from oracle import rows_of_spark
+from pyspark.sql import functions as F
 
 from keelson.plans import history
 from keelson.sources.tables import ACCOUNT_CHANGES_SCHEMA, ACCOUNT_SCHEMA, DEVICE_CHANGES_SCHEMA, DEVICE_SCHEMA, read_table
@@ -82,3 +83,28 @@ def test_devices_whose_accounts_move_and_vanish(spark, seed, hot, monkeypatch):
     schemas = (ACCOUNT_SCHEMA, DEVICE_SCHEMA, DEVICE_CHANGES_SCHEMA, ACCOUNT_CHANGES_SCHEMA)
     found = rows_of_spark(history.history_of(*(spark.createDataFrame(r, s) for r, s in zip(tables, schemas)))["history"])
     assert found == sorted(seq.device_history(*tables), key=repr)
+
+
+def test_devices_of_one_large_account_are_spread(spark):
+    devices = spark.range(400).selectExpr(
+        "id device_id", "string(id) chip_id", "'x' device_name", "1S device_type", "true powered_by", "1L account_id", "'' description"
+    )
+    moment = "timestamp_ntz'2025-01-01'"
+    stays = spark.range(1).selectExpr(
+        "1L id", "true _is_change", f"{moment} change_ts", "1 _feed", "5L change_id", "1L _last",
+        f"named_struct('role', 'delete', 'change_ts', {moment}, 'change_id', 6L) _last_end",
+    )
+    changes = spark.createDataFrame([], DEVICE_CHANGES_SCHEMA + ", _static array<string>, _account_known boolean")
+    changes = changes.withColumn("_owner", F.lit(None).cast(stays.select(history._owner(True).alias("o")).schema["o"].dataType))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        events = history._events(devices, changes, stays)
+        assert events.where("_owner.until.id = 6").count() == 400
+        parts = events.groupBy(F.spark_partition_id()).count().collect()
+        assert len(parts) > 1 and sum(r["count"] for r in parts) == 400
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
