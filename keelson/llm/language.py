@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.common import documents, fold_of, stored
-from keelson.llm.words import mix
+from keelson.llm.words import mix, text_blocks
 
 UNDETERMINED = "und"
 GRAM = 4
 HASHES = 3
+#: Texts are taken apart in blocks of so many bytes; a block needs about a hundred times that for its n-grams.
+BLOCK_BYTES = 1 << 19
 _letters: list[np.ndarray] = []
 
 
@@ -62,17 +64,15 @@ def text_grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, len(batch), 500):
-            part = batch.slice(at, 500)
-            langs = np.array(part.column(1).to_pylist(), dtype=object)
-            grams, owner, _ = text_grams(part.column(0).to_pylist())
-            for lang in sorted(set(langs)):
-                found, counts = np.unique(grams[(langs == lang)[owner]], return_counts=True)
-                yield pa.record_batch(
-                    [pa.array([lang] * len(found), pa.string()), pa.array(found.view(np.int64)), pa.array(counts, pa.int64())],
-                    names=["lang", "gram", "n"],
-                )
+    for part in text_blocks(batches, "text", BLOCK_BYTES):
+        langs = np.array(part.column(1).to_pylist(), dtype=object)
+        grams, owner, _ = text_grams(part.column(0).to_pylist())
+        for lang in sorted(set(langs)):
+            found, counts = np.unique(grams[(langs == lang)[owner]], return_counts=True)
+            yield pa.record_batch(
+                [pa.array([lang] * len(found), pa.string()), pa.array(found.view(np.int64)), pa.array(counts, pa.int64())],
+                names=["lang", "gram", "n"],
+            )
 
 
 class LanguageFilter:
@@ -154,9 +154,10 @@ def identify(docs: DataFrame, model: LanguageFilter, text_column: str = "text")
     def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = held.value
         for column in texts:
-            parts = [column.slice(at, 500).to_pylist() for at in range(0, len(column), 500)]
+            whole = pa.record_batch([column], names=["text"])
             langs, scores, known, counts = [], [], [], []
-            for part in parts:
+            for block in text_blocks([whole], "text", BLOCK_BYTES):
+                part = block.column(0).to_pylist()
                 grams, owner, has_letter = text_grams(part)
                 has_letter = has_letter & bool(model.languages)
                 hits = model.hits(grams, owner, len(part)) if model.languages else np.zeros((len(part), 1))
