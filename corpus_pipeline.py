@@ -18,10 +18,19 @@ from keelson.llm.packing import RANKS_FILE, pack
 LEAST_KNOWN = 0.1
 #: With fewer n-grams a single one would decide, so such a text is kept.
 LEAST_GRAMS = 10
+#: Text that a Python worker gets at once.  Workers live as long as the session and keep memory for
+#: their largest batch, several times its size, so Spark's own limit of 64 MB costs every executor much.
+BATCH_BYTES = "2m"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python workers in small batches from now on, whatever stage of the session asks."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those that no learned language accounts for."""
+    small_batches(spark)
     own = docs.withColumnRenamed("language", "_language")
     found = identify(own, fit(own))
     accounted = (F.col("language.known") >= LEAST_KNOWN) | (F.col("language.grams") < LEAST_GRAMS)
@@ -31,6 +40,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group with equal text, white space aside."""
+    small_batches(spark)
     groups = stored(exact_groups(docs), "exact-groups")
     dropped = groups.where("not kept").select(F.col("id").alias("_id"), F.col("text_sha256").alias("_sha")).distinct()
     text = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]", "")
@@ -42,6 +52,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
+    small_batches(spark)
     groups = near_duplicate_groups(docs)
     stays = F.max(F.col("id") == F.col("component_id"))
     dropped = stored(groups.groupBy("id").agg(stays.alias("stays")).where("not stays"), "near-copies")
@@ -56,6 +67,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack what is left into sequences of 1024 tokens."""
+    small_batches(spark)
     return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
 
 

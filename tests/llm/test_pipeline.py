@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,3 +42,15 @@ def test_mixed_documents_are_repeated_at_most_three_times_and_packed(docs):
     assert mixed.columns == docs.columns and max(ids(mixed).values()) <= 3 and set(ids(mixed)) <= set(ids(once))
     packed = pipeline.pack_sequences(docs.sparkSession, mixed, "")
     assert set(ids(packed)) == set(ids(mixed)) and packed.where("offset + length > 1024").isEmpty()
+
+
+@pytest.mark.parametrize("stage", [pipeline.keep_languages, pipeline.drop_copies, pipeline.drop_near_copies, pipeline.pack_sequences])
+def test_python_gets_long_texts_in_small_batches(docs, stage):
+    spark = docs.sparkSession
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    stage(spark, docs, "")
+    # Texts of 200 KB each, made up for the test.
+    texts = spark.range(0, 60, 1, 1).select(F.repeat(F.lit("some text "), 20_000).alias("text"))
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch([[b.nbytes]], names=["n"]) for b in batches), "n long")
+    found = [r["n"] for r in sizes.collect()]
+    assert sum(found) >= 60 * 200_000 and max(found) < 3_000_000
